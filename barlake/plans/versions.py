@@ -468,17 +468,20 @@ FROM j WHERE NOT {_flat_same('t', 'b')} AND NOT {_flat_same('o', 'b')} AND NOT {
 
 # Data checks that gate a promotion: name and the condition a violating row meets.
 AUDIT_CHECKS = {
-    "high_below_low": F.col("high") < F.col("low"),
-    "close_outside_range": (F.col("close") > F.col("high")) | (F.col("close") < F.col("low")),
-    "nonpositive_price": (F.col("open") <= 0) | (F.col("high") <= 0) | (F.col("low") <= 0) | (F.col("close") <= 0),
-    "negative_volume": F.col("volume") < 0,
-    "missing_close": F.col("close").isNull() | F.isnan("close"),
+    "high_below_low": "high < low",
+    "close_outside_range": "close > high OR close < low",
+    "nonpositive_price": "open <= 0 OR high <= 0 OR low <= 0 OR close <= 0",
+    "negative_volume": "volume < 0",
+    "missing_close": "close IS NULL OR isnan(close)",
 }
 
 
-def audit(df: DataFrame, checks=AUDIT_CHECKS) -> DataFrame:
-    """One row per check with its violation count and whether it passed: a single aggregate."""
-    one = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()])
+def audit(df: DataFrame, checks: dict[str, str] = AUDIT_CHECKS) -> DataFrame:
+    """One row per check with its violation count and whether it passed: a single aggregate.
+
+    A check whose condition is null on a row (a missing value) does not count it.
+    """
+    one = df.agg(*[F.count_if(F.coalesce(F.expr(cond), F.lit(False))).alias(name) for name, cond in checks.items()])
     entries = [F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in checks]
     return one.select(F.inline(F.array(*entries))).withColumn("passed", F.col("violations") == 0)
 
