@@ -86,12 +86,7 @@ METADATA_SUFFIX = ".metadata.json"
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """``path, body`` of every ``*.metadata.json`` file under a warehouse root, one row per file."""
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", f"*{METADATA_SUFFIX}")
-        .text(root)
-    )
+    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{METADATA_SUFFIX}")
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 

@@ -7,7 +7,6 @@ order is kept as a table property, because Spark lists partition columns last.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -53,10 +52,22 @@ def ensure_table(spark: SparkSession, spec: TableSpec) -> None:
     props = {ORDER_PROPERTY: ",".join(spec.columns), **spec.properties}
     prop_sql = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in props.items())
     partitioned = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in spec.partition_by)})" if spec.partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(spec.name)} ({cols}) USING {spec.fmt} {partitioned} "
-        f"LOCATION {_literal(spec.path)} TBLPROPERTIES ({prop_sql})"
-    )
+    # Partitions are found from the table's folder rather than registered one by one in
+    # the catalog: appends then add no catalog work per partition, and a compaction can
+    # switch the whole table to a new folder in one step.
+    key = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_quote(spec.name)} ({cols}) USING {spec.fmt} {partitioned} "
+            f"LOCATION {_literal(spec.path)} TBLPROPERTIES ({prop_sql})"
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def declared_columns(spark: SparkSession, name: str) -> list[str]:
@@ -69,7 +80,12 @@ def declared_columns(spark: SparkSession, name: str) -> list[str]:
 
 
 def read(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The table's rows, columns in declared order."""
+    """The table's rows, columns in declared order.
+
+    The cached file listing is refreshed first: appends from other sessions (such as a
+    streaming query's micro-batches) must be visible.
+    """
+    spark.catalog.refreshTable(spec.name)
     return spark.table(spec.name).select(*declared_columns(spark, spec.name))
 
 
@@ -111,11 +127,6 @@ def add_column(spark: SparkSession, spec: TableSpec, column: str, data_type: str
     spark.sql(f"ALTER TABLE {_quote(spec.name)} SET TBLPROPERTIES ({_literal(ORDER_PROPERTY)} = {_literal(order)})")
 
 
-def data_files(df: DataFrame) -> DataFrame:
-    """Per data file of a file-backed DataFrame: path, size and the rows read from it."""
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
-
-
 def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
     """Rewrite the table into at most one file per partition, without changing its rows.
 
@@ -137,13 +148,6 @@ def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, new_path, spec.schema, spec.partition_by, spec.fmt, spec.properties)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_dir(path: str) -> str:
+    """A ``file:`` URI as a plain local path."""
     return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_dir(path)) if is_local_path(path) else True
