@@ -56,6 +56,20 @@ def request_bars(requests: DataFrame, answers: DataFrame, listings: DataFrame, r
     return cls, bars.select("request_id", "requested_at", *BAR_COLUMNS)
 
 
+def within_request_dates(existing: DataFrame, valid: DataFrame) -> DataFrame:
+    """The stored rows between the earliest and latest request date, and no others.
+
+    Every bar an ingest keeps lies on its request's date, so older and newer partitions
+    cannot hold a clash. The two bounds come from one small aggregate over the requests;
+    as literal filters they prune the table's date partitions, which an anti-join alone
+    would not.
+    """
+    lo, hi = valid.agg(F.min("date"), F.max("date")).first()
+    if lo is None:
+        return existing.where(F.lit(False))
+    return existing.where(F.col("trade_date").between(F.lit(lo), F.lit(hi)))
+
+
 def new_bars(requests, answers, listings, existing: DataFrame, refs=MAIN_REFS, mode: str = "key"):
     """The rows an ingest appends, and in batch mode the requests it skips.
 
@@ -63,6 +77,7 @@ def new_bars(requests, answers, listings, existing: DataFrame, refs=MAIN_REFS, m
     request with any stored symbol on its date.
     """
     cls, bars = request_bars(requests, answers, listings, refs)
+    existing = within_request_dates(existing, req_ops.valid_requests(requests, refs))
     skipped = None
     if mode == "batch":
         guard = guards.batch_guard(req_ops.request_symbols(req_ops.valid_requests(requests, refs)), existing)

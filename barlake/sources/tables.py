@@ -92,9 +92,11 @@ def read(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def append(df: DataFrame, spec: TableSpec, observation: Observation | None = None) -> Observation:
     """Append a batch by column name; existing files are never rewritten.
 
-    Rows are clustered by the partition columns first so each partition gets one file per
-    append rather than one per input task. The row count is observed during the write,
-    so the batch is not evaluated twice; read it from the returned ``Observation``.
+    Rows are rebalanced by the partition columns first, so a partition usually gets one
+    file per append rather than one per input task, while adaptive execution still
+    splits a partition that holds a large share of the batch over several tasks. The row
+    count is observed during the write, so the batch is not evaluated twice; read it
+    from the returned ``Observation``.
     """
     spark = df.sparkSession
     target_cols = declared_columns(spark, spec.name)
@@ -104,7 +106,7 @@ def append(df: DataFrame, spec: TableSpec, observation: Observation | None = Non
         *[F.col(c) if c not in missing else F.lit(None).cast(_type_of(spark, spec.name, c)).alias(c) for c in target_cols]
     )
     counted = aligned.observe(obs, F.count(F.lit(1)).alias("rows"))
-    clustered = counted.repartition(*spec.partition_by) if spec.partition_by else counted
+    clustered = counted.hint("rebalance", *spec.partition_by) if spec.partition_by else counted
     table_order = spark.table(spec.name).columns
     clustered.select(*table_order).write.mode("append").insertInto(spec.name)
     return obs
