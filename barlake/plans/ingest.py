@@ -26,7 +26,7 @@ from barlake.operators import requests as req_ops
 from barlake.plans.lake import Lake
 from barlake.plans.oracle_sql import PARSED_REQUESTS_CTE, classified, with_ctes
 from barlake.plans.tables import staged_table
-from barlake.schema import BAR_COLUMNS, REQUESTS_SCHEMA
+from barlake.schema import BAR_COLUMNS, REJECTED_SCHEMA, REQUESTS_SCHEMA
 from barlake.session import checkpoint_dir
 from barlake.sources import tables
 
@@ -179,9 +179,7 @@ def _staged_run(spark: SparkSession, lake_dir: str, name: str, mode: str = "key"
     """
     lake = Lake(spark, lake_dir)
     target = staged_table(spark, name, ("trade_date",))
-    quarantine = tables.TableSpec(
-        f"{target.name}_rejected", target.path + "_rejected", normalize_rejected_schema(spark), ()
-    )
+    quarantine = tables.TableSpec(f"{target.name}_rejected", target.path + "_rejected", REJECTED_SCHEMA, ())
     skip_log = (
         tables.TableSpec(f"{target.name}_skipped", target.path + "_skipped", _skip_schema(), ())
         if mode == "batch"
@@ -194,20 +192,6 @@ def _staged_run(spark: SparkSession, lake_dir: str, name: str, mode: str = "key"
     )
 
 
-def normalize_rejected_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("request_id", T.LongType()),
-            T.StructField("bar_time", T.TimestampType()),
-            T.StructField("symbol", T.StringType()),
-            T.StructField("traded_volume", T.DoubleType()),
-            T.StructField("reason", T.StringType()),
-        ]
-    )
-
-
 def _skip_schema():
     from pyspark.sql import types as T
 

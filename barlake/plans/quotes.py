@@ -200,10 +200,19 @@ SELECT trade_date, open, high, low, close, adj_close, volume, symbol FROM ok"""
 
 
 def rejected_bars(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Answer rows of valid requests that cannot take the schema, with the first reason."""
+    """Answer rows of valid requests that cannot take the schema, with the first reason.
+
+    The rows are written to a quarantine table and read back from it.
+    """
+    from barlake.plans.tables import quarantine_table
+    from barlake.sources import tables
+
     lake = Lake(spark, lake_dir)
     valid = req_ops.valid_requests(lake.requests)
-    return normalize.rejected_rows(normalize.classify(lake.responses, valid, lake.listings))
+    rejected = normalize.rejected_rows(normalize.classify(lake.responses, valid, lake.listings))
+    spec = quarantine_table(spark, "rejected_bars")
+    tables.append(rejected, spec)
+    return tables.read(spark, spec)
 
 
 REJECTED_BARS_SQL = with_ctes(PARSED_REQUESTS_CTE, classified("valid")) + """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import inspection
 from barlake.plans.lake import Lake
-from barlake.schema import BAR_COLUMNS, BAR_SCHEMA
+from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, REJECTED_SCHEMA
 from barlake.session import scratch_path
 from barlake.sources import tables
 from barlake.sources.lake import scan
@@ -180,6 +180,14 @@ def staged_table(spark: SparkSession, name: str, partition_by=SYMBOL_DAY_LAYOUT,
     return spec
 
 
+def quarantine_table(spark: SparkSession, name: str) -> tables.TableSpec:
+    """A new, empty quarantine table for rejected answer rows, with their reasons."""
+    path = scratch_path(spark, name)
+    spec = tables.TableSpec(f"lake.{name}_{path.rsplit('-', 1)[-1]}", path, REJECTED_SCHEMA, ())
+    tables.ensure_table(spark, spec)
+    return spec
+
+
 def partitioned_append(spark: SparkSession, lake_dir: str, fmt: str = "parquet") -> DataFrame:
     """Append the stored rows, columns reordered, to an empty table partitioned by day and symbol.
 

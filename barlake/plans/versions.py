@@ -18,6 +18,8 @@ from barlake.operators import requests as req_ops
 from barlake.operators import versioning as V
 from barlake.plans.lake import Lake
 from barlake.schema import BAR_COLUMNS, BAR_KEY, MEASURE_COLUMNS
+from barlake.session import scratch_path
+from barlake.sources.version_store import VersionStore
 
 CHANGE_COLUMNS = [*BAR_COLUMNS, "_version", "_op"]
 UTC = dt.timezone.utc
@@ -321,14 +323,26 @@ SELECT {BAR_SELECT}, CASE WHEN d > 0 THEN 'removed' ELSE 'added' END AS side, CA
 FROM j WHERE d <> 0"""
 
 
+def staged_store(lake: Lake, name: str) -> VersionStore:
+    """A version store that extends the lake's change log with its own commits."""
+    root = scratch_path(lake.spark, name)
+    table = f"lake.{name}_{root.rsplit('-', 1)[-1]}"
+    return VersionStore(lake.spark, root, table, lake.changes, lake.commits, lake.refs)
+
+
 def rollback_to_tag(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Changes of a new main commit that restores tag ``eoy-2023`` while keeping history."""
+    """Restore main to tag ``eoy-2023`` by a new commit that keeps history; its changes.
+
+    The changes are committed on main in a store extending the lake's log (changes, a
+    commit whose parent is the old head, the moved ref) and read back from it.
+    """
     lake = Lake(spark, lake_dir)
     anc = V.ancestors(lake.commits, V.ref_starts(lake.refs, ["main", "eoy-2023"]))
     st = V.states(lake.changes, anc)
-    version = F.lit(V.next_version(lake.commits)).cast("bigint")
-    ch = V.restore(st.where(F.col("name") == "main"), st.where(F.col("name") == "eoy-2023"), version)
-    return ch.select(*CHANGE_COLUMNS)
+    store = staged_store(lake, "rollback_to_tag")
+    ch = V.restore(st.where(F.col("name") == "main"), st.where(F.col("name") == "eoy-2023"), F.lit(None))
+    version = store.commit(ch.drop("_version"), "main", "restore tag eoy-2023")
+    return store.committed(version).select(*CHANGE_COLUMNS)
 
 
 ROLLBACK_TO_TAG_SQL = TWO_STATES.format(a="main", b="eoy-2023") + f""",
@@ -517,14 +531,22 @@ PROMOTION_AUDIT_SQL = PROMOTION_AUDIT_SQL.replace("SELECT * FROM (VALUES", "SELE
 
 
 def promote_branch(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Main's state after merging dev and promoting only if every audit check passes."""
+    """Merge dev into main, promoting only when every audit check passes; main's state after.
+
+    Conflicts are reported to the caller through ``merge_conflicts``; here they keep
+    main's rows. On success the merge changes are committed on main with dev's head as
+    the merged version and the ref moves; on failure nothing is committed.
+    """
     lake = Lake(spark, lake_dir)
-    three, _, _ = three_states(lake)
+    three, _, theirs_head = three_states(lake)
     merged = V.merged_state(three)
-    failed = audit(merged).where(~F.col("passed")).limit(1).count()
-    if failed:
-        return merged_ours(three)
-    return merged.select(*BAR_COLUMNS)
+    store = staged_store(lake, "promote_branch")
+    if audit(merged).where(~F.col("passed")).limit(1).count() == 0:
+        changes, _ = V.merge(three, F.lit(None))
+        store.commit(changes.drop("_version"), "main", "merge dev into main", merged_version=theirs_head)
+    head = V.resolve_ref(store.refs(), "main")
+    anc = V.ancestors(store.commits(), _start(spark, "main", head))
+    return V.states(store.changes(), anc).select(*BAR_COLUMNS)
 
 
 def merged_ours(three: DataFrame) -> DataFrame:
@@ -540,7 +562,7 @@ def merged_ours(three: DataFrame) -> DataFrame:
 
 
 def branch_changes(lake: Lake, branch: str = "dev") -> DataFrame:
-    """Upserts of a new commit on ``branch`` for its requests' keys that its state lacks.
+    """Upserts for a new commit on ``branch``: its requests' keys that its state lacks.
 
     The branch state is computed like any read; its keys are anti-joined from the
     normalized batch, which keeps each key's earliest request.
@@ -550,10 +572,15 @@ def branch_changes(lake: Lake, branch: str = "dev") -> DataFrame:
     bars = bars.select("request_id", "requested_at", *BAR_COLUMNS)
     state = ref_state(lake, branch, "branch")
     new = guards.skip_existing(bars, state)
-    version = V.next_version(lake.commits)
-    return new.select(*BAR_COLUMNS, F.lit(version).cast("bigint").alias("_version"), F.lit(V.UPSERT).alias("_op"))
+    return new.select(*BAR_COLUMNS, F.lit(V.UPSERT).alias("_op"))
 
 
 def branch_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The changes of one new commit on dev that loads the dev-aimed requests."""
-    return branch_changes(Lake(spark, lake_dir), "dev")
+    """Load the dev-aimed requests as one new commit on dev; the changes it wrote.
+
+    The commit's parent is dev's old head and the dev ref moves to it; main is untouched.
+    """
+    lake = Lake(spark, lake_dir)
+    store = staged_store(lake, "branch_ingest")
+    version = store.commit(branch_changes(lake, "dev"), "dev", "load requests aimed at dev")
+    return store.committed(version).select(*CHANGE_COLUMNS)

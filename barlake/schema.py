@@ -136,6 +136,17 @@ GEN2_SCHEMA = T.StructType(
     ]
 )
 
+# Answer rows that cannot take the bar schema, with the first reason that applies.
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("bar_time", T.TimestampType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("traded_volume", T.DoubleType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 METADATA_FILES_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),

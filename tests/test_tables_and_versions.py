@@ -331,3 +331,32 @@ def test_metadata_documents_keep_64_bit_ids(spark):
     assert docs.count() == 1
     d = docs.first()["doc"]
     assert d["current-snapshot-id"] == 2**53 + 1 and d["snapshots"][0]["snapshot-id"] == 2**53 + 1
+
+
+def test_rollback_commit_reads_as_its_target_and_keeps_history(spark, sf001):
+    lake = Lake(spark, sf001)
+    store = versions.staged_store(lake, "rollback_law")
+    anc = V.ancestors(lake.commits, V.ref_starts(lake.refs, ["main", "eoy-2023"]))
+    st = V.states(lake.changes, anc)
+    changes = V.restore(st.where("name = 'main'"), st.where("name = 'eoy-2023'"), F.lit(None))
+    old_head = V.resolve_ref(lake.refs, "main")
+    version = store.commit(changes.drop("_version"), "main", "restore")
+    assert V.resolve_ref(store.refs(), "main") == version
+    commit = store.commits().where(F.col("version") == version).first()
+    assert commit["parent_version"] == old_head and commit["branch"] == "main"
+    after = V.states(store.changes(), V.ancestors(store.commits(), V.ref_starts(store.refs(), ["main"])))
+    target = st.where("name = 'eoy-2023'")
+    assert multiset(after.select(*BAR_COLUMNS).collect()) == multiset(target.select(*BAR_COLUMNS).collect())
+    # The old head still reads as before.
+    before = versions.version_state(lake, old_head)
+    assert before.count() == st.where("name = 'main'").count()
+
+
+def test_branch_ingest_moves_only_dev(spark, sf001):
+    lake = Lake(spark, sf001)
+    store = versions.staged_store(lake, "branch_law")
+    old = {r["name"]: r["version"] for r in lake.refs.collect()}
+    version = store.commit(versions.branch_changes(lake, "dev"), "dev", "load")
+    now = {r["name"]: r["version"] for r in store.refs().collect()}
+    assert now["dev"] == version and now["main"] == old["main"]
+    assert store.commits().where(F.col("version") == version).first()["parent_version"] == old["dev"]
