@@ -46,8 +46,10 @@ def _literal(text: str) -> str:
 def ensure_table(spark: SparkSession, spec: TableSpec) -> None:
     """Create the database and the partitioned table if they do not exist; else do nothing."""
     if "." in spec.name:
+        # A new database lives next to the table's files, not in the working directory.
         database = spec.name.rsplit(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+        home = spec.path.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_literal(home + '/' + database + '.db')}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
     props = {ORDER_PROPERTY: ",".join(spec.columns), **spec.properties}
     prop_sql = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in props.items())
