@@ -95,6 +95,26 @@ def conforming_bars(answers: DataFrame, requests: DataFrame, listings: DataFrame
     return conform(c)
 
 
+def enforce(classified: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Conforming rows of classified answers, typed; ``on_error="fail"`` fails on any reject.
+
+    In fail mode the check is an expression (``raise_error``) evaluated on the executors
+    with the rows, so a bad row stops the job without a separate pass.
+    """
+    if on_error == "reject":
+        return conform(classified.where(F.col("reason").isNull()))
+    if on_error != "fail":
+        raise ValueError(f"unknown on_error: {on_error}")
+    checked = classified.withColumn(
+        "reason",
+        F.when(
+            F.col("reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("row cannot take the table schema: "), F.col("reason"))),
+        ),
+    )
+    return conform(checked)
+
+
 def rejected_rows(classified: DataFrame, reasons: list[str] | None = None) -> DataFrame:
     """Rows that cannot take the schema, with request_id, bar_time, symbol, volume and reason."""
     r = classified.where(F.col("reason").isNotNull())

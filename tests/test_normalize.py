@@ -216,3 +216,13 @@ def test_normalization_plan_has_no_python(spark, sf001):
 def test_nan_is_not_null_and_stays(spark):
     df = spark.createDataFrame([(NAN,)], "x double")
     assert math.isnan(df.first()["x"])
+
+
+def test_enforce_fails_on_a_reject_in_fail_mode(spark):
+    reqs = req_ops.parsed_requests(requests_df(spark, [(1, ts(2024, 1, 10, 17), "2024-01-09", "AAA", None)]))
+    listings = listings_df(spark, [("AAA", "America/New_York")])
+    good = answers_df(spark, [(1, ts(2024, 1, 10), ts(2024, 1, 9, 5), "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 3.0)])
+    bad = answers_df(spark, [(1, ts(2024, 1, 10), ts(2024, 1, 9, 5), "AAA", 1.0, 1.0, 1.0, 1.0, 1.0, 3.5)])
+    assert normalize.enforce(normalize.classify(good, reqs, listings), "fail").count() == 1
+    with pytest.raises(Exception, match="fractional_volume"):
+        normalize.enforce(normalize.classify(bad, reqs, listings), "fail").collect()

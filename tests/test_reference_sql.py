@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from barlake.plans import evolution, ingest, metadata, quotes, streams, tables, versions
+from barlake.plans import analytics, evolution, ingest, metadata, quotes, streams, tables, versions
 from compare import assert_same, duckdb_lake
 
 CASES = [
@@ -16,7 +16,7 @@ CASES = [
     (quotes, "request_symbols"), (quotes, "request_validation"), (quotes, "replayed_requests"),
     (quotes, "quote_source"), (quotes, "unpivot_quotes"), (quotes, "label_single_symbol"),
     (quotes, "rename_columns"), (quotes, "project_columns"), (quotes, "enforce_schema"),
-    (quotes, "rejected_bars"), (quotes, "filter_trade_date"), (quotes, "timestamp_to_date"),
+    (quotes, "filter_trade_date"), (quotes, "timestamp_to_date"),
     (quotes, "normalize_responses"), (quotes, "dedupe_batch"), (quotes, "skip_existing"),
     (quotes, "skip_existing_batch"), (quotes, "existing_count"), (quotes, "filter_date_symbols"),
     (quotes, "bar_revisions"), (quotes, "pending_requests"), (quotes, "plan_requests"),
@@ -27,13 +27,14 @@ CASES = [
     (versions, "time_travel_version"), (versions, "branch_read"), (versions, "time_travel_timestamp"),
     (versions, "tag_ref"), (versions, "commit_history"), (versions, "commit_ancestry"),
     (versions, "incremental_read"), (versions, "version_row_counts"), (versions, "snapshot_diff"),
-    (versions, "snapshot_diff_unkeyed"), (versions, "rollback_to_tag"), (versions, "merge_base"),
+    (versions, "snapshot_diff_unkeyed"), (versions, "merge_base"),
     (versions, "merge_changes"), (versions, "merge_conflicts"), (versions, "promotion_audit"),
     (metadata, "metadata_dump"), (metadata, "table_metadata_tables"), (metadata, "table_metadata_snapshots"),
     (metadata, "table_metadata_schema_fields"), (metadata, "table_metadata_partition_fields"),
     (metadata, "table_metadata_refs"), (metadata, "table_metadata_properties"),
     (metadata, "table_metadata_snapshot_log"), (evolution, "schema_evolution"),
-    (streams, "incremental_ingest"),
+    (streams, "incremental_ingest"), (quotes, "rejected_bars"), (versions, "rollback_to_tag"),
+    (analytics, "daily_returns"), (analytics, "listing_coverage"),
 ]
 
 
