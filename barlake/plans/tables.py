@@ -18,7 +18,7 @@ from barlake.session import scratch_path
 from barlake.sources import tables
 from barlake.sources.lake import scan
 
-# The reference layout of the bar table: one folder per day, then per symbol.
+# Layout with one folder per day and, inside it, one per symbol.
 SYMBOL_DAY_LAYOUT = ("trade_date", "symbol")
 
 
