@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.functions.bars import all_missing, is_fractional, nan_to_null, trade_date_of, whole_to_long
-from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, PROVIDER_FIELDS, PROVIDER_MEASURES
+from barlake.schema import BAR_SCHEMA, PROVIDER_FIELDS, PROVIDER_MEASURES
 
 MISSING_SYMBOL = "missing_symbol"
 UNLISTED_SYMBOL = "unlisted_symbol"
@@ -128,10 +128,6 @@ def on_request_date(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.where(F.col("trade_date") == F.col(date_col))
 
 
-def to_table_columns(df: DataFrame) -> DataFrame:
-    return df.select(*BAR_COLUMNS)
-
-
 def first_per_key(df: DataFrame, key: list[str], order: list[str], latest: bool = False) -> DataFrame:
     """One row per key: the row with the smallest (or, with ``latest``, largest) ``order``.
 

@@ -170,12 +170,6 @@ def states(
     return out if keep_deletes else out.where(F.col("_op") != DELETE)
 
 
-def state_at(changes: DataFrame, commits: DataFrame, version_starts: DataFrame, columns: list[str]) -> DataFrame:
-    """State at the single start in ``version_starts``, projected to ``columns``."""
-    anc = ancestors(commits, version_starts)
-    return states(changes, anc).select(*columns)
-
-
 def rows_equal(left: str, right: str, cols: list[str] = MEASURE_COLUMNS) -> Column:
     """All ``cols`` equal between two struct columns, null equal to null and NaN to NaN."""
     return reduce(lambda a, b: a & b, [same_value(F.col(f"{left}.{c}"), F.col(f"{right}.{c}")) for c in cols])

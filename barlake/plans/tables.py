@@ -199,11 +199,6 @@ def partitioned_append(spark: SparkSession, lake_dir: str, fmt: str = "parquet")
     return tables.read(spark, spec)
 
 
-def partitioned_append_orc(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """``partitioned_append`` with ORC files."""
-    return partitioned_append(spark, lake_dir, "orc")
-
-
 def partition_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Rows, symbols, files and bytes per trade-date partition of the table as written."""
     spec = staged_table(spark, "partition_stats", SYMBOL_DAY_LAYOUT)

@@ -430,11 +430,6 @@ def _side(n: str) -> str:
     return f"{n} AS (SELECT * FROM states WHERE name = '{n}')"
 
 
-def _same(a: str, b: str) -> str:
-    cond = " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in MEASURE_COLUMNS)
-    return f"(({a}.symbol IS NULL AND {b}.symbol IS NULL) OR ({a}.symbol IS NOT NULL AND {b}.symbol IS NOT NULL AND {cond}))"
-
-
 KEYED_THREE_SQL = BASE_SQL + ",\n" + ",\n".join(p.strip() for p in THREE_SQL) + ",\n" + STATES_SQL.strip() + ",\n" + ",\n".join(
     [_side("base"), _side("ours"), _side("theirs")]
 ) + """,
@@ -507,13 +502,12 @@ def promotion_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _merged_sql() -> str:
-    pick = " ".join([])
     cols = ", ".join(
         f"CASE WHEN NOT {_flat_same('t', 'b')} AND {_flat_same('o', 'b')} THEN t_{c} ELSE o_{c} END AS {c}"
         for c in MEASURE_COLUMNS
     )
     present = f"CASE WHEN NOT {_flat_same('t', 'b')} AND {_flat_same('o', 'b')} THEN t_sym ELSE o_sym END"
-    return KEYED_THREE_SQL + pick + f""",
+    return KEYED_THREE_SQL + f""",
 merged AS (SELECT kdate AS trade_date, {cols}, ksym AS symbol, {present} AS present_sym FROM j)"""
 
 

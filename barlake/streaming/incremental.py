@@ -11,7 +11,6 @@ watermark is needed and late rows are still loaded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators import normalize
