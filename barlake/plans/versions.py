@@ -17,6 +17,7 @@ from barlake.operators import guards, normalize
 from barlake.operators import requests as req_ops
 from barlake.operators import versioning as V
 from barlake.plans.lake import Lake
+from barlake.plans.oracle_sql import PARSED_REQUESTS_CTE, classified
 from barlake.schema import BAR_COLUMNS, BAR_KEY, MEASURE_COLUMNS
 from barlake.session import scratch_path
 from barlake.sources.version_store import VersionStore
@@ -578,3 +579,32 @@ def branch_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
     store = staged_store(lake, "branch_ingest")
     version = store.commit(branch_changes(lake, "dev"), "dev", "load requests aimed at dev")
     return store.committed(version).select(*CHANGE_COLUMNS)
+
+
+PROMOTE_BRANCH_SQL = _merged_sql() + """,
+bad AS (
+  SELECT count(*) AS n FROM merged
+  WHERE present_sym IS NOT NULL
+    AND (high < low OR close > high OR close < low OR open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+         OR volume < 0 OR close IS NULL OR isnan([close][1])))
+SELECT trade_date, open, high, low, close, adj_close, volume, symbol
+FROM merged, bad WHERE present_sym IS NOT NULL AND bad.n = 0
+UNION ALL
+SELECT kdate, o_open, o_high, o_low, o_close, o_adj_close, o_volume, ksym
+FROM j, bad WHERE o_sym IS NOT NULL AND bad.n > 0"""
+
+
+BRANCH_INGEST_SQL = _recursive(
+    PARSED_REQUESTS_CTE,
+    "dev_valid AS (SELECT * FROM valid WHERE ref = 'dev')",
+    classified("dev_valid"),
+    "starts AS (SELECT name, version FROM table_refs WHERE name = 'dev' AND kind = 'branch')",
+    ANCESTRY_SQL,
+    STATES_SQL,
+    """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY requested_at, request_id) AS rn
+  FROM ok WHERE trade_date = date)""",
+) + f"""
+SELECT {BAR_SELECT}, (SELECT max(version) + 1 FROM table_commits) AS _version, 'upsert' AS _op
+FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM states s WHERE s.symbol = r.symbol AND s.trade_date = r.trade_date)"""

@@ -34,7 +34,8 @@ CASES = [
     (metadata, "table_metadata_refs"), (metadata, "table_metadata_properties"),
     (metadata, "table_metadata_snapshot_log"), (evolution, "schema_evolution"),
     (streams, "incremental_ingest"), (quotes, "rejected_bars"), (versions, "rollback_to_tag"),
-    (analytics, "daily_returns"), (analytics, "listing_coverage"),
+    (analytics, "daily_returns"), (analytics, "listing_coverage"), (versions, "promote_branch"),
+    (versions, "branch_ingest"),
 ]
 
 
