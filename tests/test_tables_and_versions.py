@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlake.operators import evolution
@@ -360,3 +361,25 @@ def test_branch_ingest_moves_only_dev(spark, sf001):
     now = {r["name"]: r["version"] for r in store.refs().collect()}
     assert now["dev"] == version and now["main"] == old["main"]
     assert store.commits().where(F.col("version") == version).first()["parent_version"] == old["dev"]
+
+
+def test_incremental_stream_in_several_micro_batches_matches_a_batch_ingest(spark, sf001):
+    lake = Lake(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="answers-")
+    # Answers land as three files in fetch order; each micro-batch takes one.
+    order = Window.orderBy("fetched_at", "request_id", "ticker", "bar_time")
+    ordered = lake.responses.withColumn("part", F.ntile(3).over(order))
+    for i in (1, 2, 3):
+        ordered.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(folder)
+    spec = fresh_table(spark, "stream_multi", ("trade_date",))
+    cp = tempfile.mkdtemp(prefix="cp-")
+    q = ingest_stream(answer_stream(spark, folder, max_files_per_trigger=1), lake.requests, lake.listings, spec, cp,
+                      also_stored=lake.stored)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    from barlake.streaming.incremental import first_arrivals
+
+    expected = first_arrivals(lake.responses, lake.requests, lake.listings).join(
+        lake.stored.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti"
+    )
+    assert multiset(tables.read(spark, spec).collect()) == multiset(expected.select(*BAR_COLUMNS).collect())
