@@ -335,8 +335,8 @@ def backfill_bars(
     takes its latest fetch (``fetched_at``, then request_id), found by a partially
     aggregated ``max``.
     """
-    lo = dt.datetime.combine(start - dt.timedelta(days=1), dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time())
+    lo = dt.datetime.combine(start - dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time(), tzinfo=dt.timezone.utc)
     near = answers.where((F.col("bar_time") >= F.lit(lo)) & (F.col("bar_time") < F.lit(hi)))
     pool = normalize.conforming_bars(near, req_ops.parsed_requests(requests), listings)
     pool = pool.where(F.col("trade_date").between(F.lit(start), F.lit(end)))
