@@ -1,4 +1,4 @@
-"""Analytics over the bar lake: returns on the versioned table and listing coverage."""
+"""Analytics over the bar lake: returns and adjustment changes on the versioned table, listing coverage."""
 
 from __future__ import annotations
 
@@ -121,3 +121,44 @@ SELECT w.symbol, w.window_start, w.window_end, coalesce(weekdays, 0) AS weekdays
        coalesce(stored_days, 0) AS stored_days,
        CASE WHEN coalesce(weekdays, 0) > 0 THEN coalesce(stored_days, 0) / weekdays END AS coverage
 FROM w LEFT JOIN wd USING (symbol) LEFT JOIN st USING (symbol)"""
+
+
+def adjustment_events(bars: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Bars where a symbol's adjustment factor (adj_close / close) changes from its previous bar.
+
+    A change of factor marks a split or dividend adjustment, or a revision of adjusted
+    prices. Bars whose factor cannot be computed (missing, NaN or zero close) are skipped,
+    so the comparison is with the previous bar that has one. One row per symbol and day
+    in the input, so the per-symbol window is bounded by the calendar.
+    """
+    usable = _usable("close") & _usable("adj_close") & (F.col("close") != 0)
+    factors = bars.where(usable).select("symbol", "trade_date", (F.col("adj_close") / F.col("close")).alias("factor"))
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    prev = factors.select(
+        "symbol", "trade_date", "factor",
+        F.lag("trade_date").over(w).alias("prev_trade_date"),
+        F.lag("factor").over(w).alias("prev_factor"),
+    )
+    changed = F.abs(F.col("factor") - F.col("prev_factor")) > F.lit(tolerance) * F.abs(F.col("prev_factor"))
+    return prev.where(F.col("prev_factor").isNotNull() & changed)
+
+
+def adjustment_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Days on branch main where a symbol's adjustment factor changes."""
+    return adjustment_events(ref_state(Lake(spark, lake_dir), "main"))
+
+
+ADJUSTMENT_CHANGES_SQL = _recursive(
+    "starts AS (SELECT name, version FROM table_refs WHERE name = 'main')", ANCESTRY_SQL, STATES_SQL
+) + """,
+f AS (
+  SELECT symbol, trade_date, adj_close / close AS factor FROM states
+  WHERE close IS NOT NULL AND NOT isnan([close][1]) AND adj_close IS NOT NULL AND NOT isnan([adj_close][1])
+    AND close <> 0),
+p AS (
+  SELECT symbol, trade_date, factor,
+         lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_trade_date,
+         lag(factor) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_factor
+  FROM f)
+SELECT symbol, trade_date, factor, prev_trade_date, prev_factor FROM p
+WHERE prev_factor IS NOT NULL AND abs(factor - prev_factor) > 1e-9 * abs(prev_factor)"""

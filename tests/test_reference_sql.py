@@ -35,7 +35,7 @@ CASES = [
     (metadata, "table_metadata_snapshot_log"), (evolution, "schema_evolution"),
     (streams, "incremental_ingest"), (quotes, "rejected_bars"), (versions, "rollback_to_tag"),
     (analytics, "daily_returns"), (analytics, "listing_coverage"), (versions, "promote_branch"),
-    (versions, "branch_ingest"),
+    (versions, "branch_ingest"), (analytics, "adjustment_changes"),
 ]
 
 
