@@ -43,3 +43,29 @@ def schema_change_check(spark: SparkSession, lake_dir: str) -> DataFrame:
         rows,
         "generation string, column_name string, source_name string, source_type string, target_type string, action string",
     )
+
+
+# DuckDB type names of the file schemas, as Spark names them.
+SCHEMA_CHANGE_CHECK_SQL = """
+WITH tgt(column_name, target_type) AS (VALUES
+  ('trade_date', 'date'), ('open', 'double'), ('high', 'double'), ('low', 'double'),
+  ('close', 'double'), ('adj_close', 'double'), ('volume', 'bigint'), ('symbol', 'string')),
+src AS (
+  SELECT 'bars_gen1' AS generation, column_name AS source_name, column_type FROM (DESCRIBE bars_gen1)
+  UNION ALL
+  SELECT 'bars_gen2', column_name, column_type FROM (DESCRIBE bars_gen2)),
+named AS (
+  SELECT generation, source_name,
+         CASE WHEN source_name = 'px' THEN 'close' ELSE source_name END AS mapped,
+         CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                          WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date' WHEN 'VARCHAR' THEN 'string'
+                          ELSE lower(column_type) END AS source_type
+  FROM src),
+gens(generation) AS (VALUES ('bars_gen1'), ('bars_gen2'))
+SELECT g.generation, t.column_name, s.source_name, s.source_type, t.target_type,
+       CASE WHEN s.source_name IS NULL THEN 'add'
+            WHEN s.source_type = t.target_type AND s.source_name = t.column_name THEN 'keep'
+            WHEN s.source_type = t.target_type THEN 'rename'
+            ELSE 'widen' END AS action
+FROM gens g CROSS JOIN tgt t
+LEFT JOIN named s ON s.generation = g.generation AND s.mapped = t.column_name"""
