@@ -31,6 +31,8 @@ UPSERT = "upsert"
 DELETE = "delete"
 # Ancestor sets up to this many rows are broadcast to the change scan; larger ones shuffle.
 BROADCAST_ROWS = 2_000_000
+# Ancestor version lists up to this length are also pushed into the change scan.
+PRUNE_LIST_LIMIT = 10_000
 # Commit graphs up to this many commits are walked on the driver (about 24 bytes each).
 GRAPH_WALK_LIMIT = 200_000
 
@@ -156,11 +158,17 @@ def states(
     """The state of each ``name`` in ``ancestors`` (``name, version``): newest change per key.
 
     The ancestor set is small (refs times history depth) and is broadcast after a size
-    check; the change log is scanned once and reduced by a partially aggregated ``max``
-    over ``(_version, payload)``, so repeated keys shrink before the shuffle.
+    check; when its versions fit a short list they also filter the change scan, pruning
+    a log partitioned by version. The change log is scanned once and reduced by a
+    partially aggregated ``max`` over ``(_version, payload)``, so repeated keys shrink
+    before the shuffle.
     """
-    anc = _sized_broadcast(ancestors.select("name", F.col("version").alias("_version")).distinct())
-    visible = changes.join(anc, "_version")
+    pairs = ancestors.select("name", F.col("version").alias("_version")).distinct()
+    versions = [r[0] for r in pairs.select("_version").distinct().limit(PRUNE_LIST_LIMIT + 1).collect()]
+    if len(versions) <= PRUNE_LIST_LIMIT:
+        # A literal list prunes ``_version`` partitions and Parquet row groups at the scan.
+        changes = changes.where(F.col("_version").isin(versions))
+    visible = changes.join(_sized_broadcast(pairs), "_version")
     payload = [c for c in changes.columns if c not in keys]
     newest = visible.groupBy("name", *keys).agg(
         F.max(F.struct(F.col("_version"), *[F.col(c).alias(f"_p_{c}") for c in payload if c != "_version"])).alias("_n")

@@ -65,3 +65,22 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_of(quotes.existing_count(spark, sf001))
     stored_scan = [line for line in plan.splitlines() if "stored_bars" in line]
     assert stored_scan and all("open" not in line for line in stored_scan)
+
+
+def test_state_reads_prune_version_partitions(spark):
+    from barlake.operators import versioning as V
+    from barlake.session import scratch_path
+    from barlake.sources.version_store import VersionStore
+
+    root = scratch_path(spark, "prune_store")
+    store = VersionStore(spark, root, "lake.prune_store_" + root.rsplit("-", 1)[-1])
+    store.base_refs = spark.createDataFrame([("main", "branch", 0)], "name string, kind string, version bigint")
+    row = [("AAA", dt.date(2024, 1, 9), 1.0, 1.0, 1.0, 1.0, 1.0, 1, "upsert")]
+    cols = "symbol string, trade_date date, open double, high double, low double, close double, adj_close double, volume bigint, _op string"
+    first = store.commit(spark.createDataFrame(row, cols), "main", "one")
+    second = store.commit(spark.createDataFrame(row, cols), "main", "two")
+    anc = V.ancestors(store.commits(), spark.createDataFrame([("x", first)], "name string, version bigint"))
+    state = V.states(store.changes(), anc)
+    plan = plan_of(state)
+    assert "PartitionFilters" in plan and "_version" in plan
+    assert [r["_version"] for r in state.collect()] == [first] and second == first + 1
