@@ -20,10 +20,6 @@ from barlake.plans.lake import Lake
 from barlake.plans.oracle_sql import PARSED_REQUESTS_CTE, classified, with_ctes
 from barlake.schema import BAR_COLUMNS, PROVIDER_MEASURES
 
-# The default daily ingest loads requests aimed at ``main`` or at no ref.
-MAIN_REFS = ["main", None]
-
-
 # ---------------------------------------------------------------------------
 # Requests
 
