@@ -6,7 +6,6 @@ from barlake.__main__ import main
 
 
 def test_command_line_daily_ingest_runs_and_replays_as_a_no_op(spark, tmp_path):
-
     listings = tmp_path / "listings.parquet"
     spark.createDataFrame(
         [(1, "AAA", "X", "America/New_York", "USD", "A", None, None)],
