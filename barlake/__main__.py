@@ -1,8 +1,8 @@
-"""Command-line daily ingest, for ``spark-submit`` or ``python -m barlake``.
+"""Command-line daily ingest: ``python -m barlake`` or ``spark-submit barlake/__main__.py``.
 
 Example::
 
-    spark-submit -m barlake --trade-date 2024-01-09 --tickers "AAPL, MSFT" \\
+    spark-submit barlake/__main__.py --trade-date 2024-01-09 --tickers "AAPL, MSFT" \\
         --table lake.stock_prices --table-path s3a://bucket/lake/stock_prices \\
         --listings s3a://bucket/lake/listings.parquet --fetch mypkg.quotes:fetch
 
