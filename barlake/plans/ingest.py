@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from barlake.operators import requests as req_ops
 from barlake.plans.lake import Lake
 from barlake.plans.oracle_sql import PARSED_REQUESTS_CTE, classified, with_ctes
 from barlake.plans.tables import staged_table
-from barlake.schema import BAR_COLUMNS, REJECTED_SCHEMA, REQUESTS_SCHEMA
+from barlake.schema import BAR_COLUMNS, REJECTED_SCHEMA, REQUESTS_SCHEMA, SKIP_LOG_SCHEMA
 from barlake.session import checkpoint_dir
 from barlake.sources import tables
 
@@ -111,13 +112,20 @@ def ingest(
     tables.ensure_table(spark, target)
     stored = existing if existing is not None else tables.read(spark, target)
     cls, batch, skipped = new_bars(requests, answers, listings, stored, refs, mode)
-    if quarantine is not None:
-        tables.ensure_table(spark, quarantine)
-        tables.append(normalize.rejected_rows(cls, [normalize.MISSING_SYMBOL, normalize.FRACTIONAL_VOLUME]), quarantine)
-    if skip_log is not None and skipped is not None:
-        tables.ensure_table(spark, skip_log)
-        tables.append(skipped, skip_log)
-    appended, rows = append_new(spark, batch, target)
+    # The classified answers feed both the quarantine and the batch; they depend only on
+    # the inputs, never on the target, so a lost cached block is simply recomputed.
+    cls.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine is not None:
+            tables.ensure_table(spark, quarantine)
+            rejects = normalize.rejected_rows(cls, [normalize.MISSING_SYMBOL, normalize.FRACTIONAL_VOLUME])
+            tables.append(rejects, quarantine)
+        if skip_log is not None and skipped is not None:
+            tables.ensure_table(spark, skip_log)
+            tables.append(skipped, skip_log)
+        appended, rows = append_new(spark, batch, target)
+    finally:
+        cls.unpersist()
     rejected = tables.read(spark, quarantine) if quarantine is not None else normalize.rejected_rows(cls)
     return IngestResult(rows, appended, rejected, skipped)
 
@@ -175,13 +183,14 @@ def _staged_run(spark: SparkSession, lake_dir: str, name: str, mode: str = "key"
     """Ingest the lake's requests into a fresh table that extends the stored snapshot.
 
     The table's content is the stored bars plus what the run appends, so the guard sees
-    both and the appended rows are exactly the new files read back.
+    both; rejected rows go to a quarantine table and, with the batch guard, skipped
+    requests to a log table beside it.
     """
     lake = Lake(spark, lake_dir)
     target = staged_table(spark, name, ("trade_date",))
     quarantine = tables.TableSpec(f"{target.name}_rejected", target.path + "_rejected", REJECTED_SCHEMA, ())
     skip_log = (
-        tables.TableSpec(f"{target.name}_skipped", target.path + "_skipped", _skip_schema(), ())
+        tables.TableSpec(f"{target.name}_skipped", target.path + "_skipped", SKIP_LOG_SCHEMA, ())
         if mode == "batch"
         else None
     )
@@ -192,20 +201,8 @@ def _staged_run(spark: SparkSession, lake_dir: str, name: str, mode: str = "key"
     )
 
 
-def _skip_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("request_id", T.LongType()),
-            T.StructField("skipped", T.BooleanType()),
-            T.StructField("stored_symbols", T.LongType()),
-        ]
-    )
-
-
 def ingest_daily_quotes(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Ingest every main-ref request; the rows appended, read back from the table."""
+    """Ingest every main-ref request; the rows appended (the batch as written)."""
     return _staged_run(spark, lake_dir, "ingest_daily_quotes").appended
 
 

@@ -147,6 +147,15 @@ REJECTED_SCHEMA = T.StructType(
     ]
 )
 
+# Requests a whole-request guard skipped, with the stored symbols that made it skip.
+SKIP_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("skipped", T.BooleanType()),
+        T.StructField("stored_symbols", T.LongType()),
+    ]
+)
+
 METADATA_FILES_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
