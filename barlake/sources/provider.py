@@ -71,23 +71,23 @@ def _fetch_partition(fetch: FetchFn) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
+            data: dict[str, list] = {n: [] for n in names}
             for unit in rb.to_pylist():
                 start = dt.date.fromisoformat(unit["window_start"])
                 end = dt.date.fromisoformat(unit["window_end"])
                 fetched_at = dt.datetime.now(dt.timezone.utc)
                 rows = fetch(list(unit["symbols"]), start, end)
-                if not rows:
-                    continue
-                cols = list(zip(*rows))
-                data = {
-                    "request_id": [unit["request_id"]] * len(rows),
-                    "fetched_at": [fetched_at] * len(rows),
-                    "bar_time": list(cols[0]),
-                    "ticker": list(cols[1]),
-                }
-                for i, m in enumerate(PROVIDER_MEASURES):
-                    data[m] = [None if v is None else float(v) for v in cols[2 + i]]
-                yield pa.RecordBatch.from_pydict({n: data[n] for n in names}, schema=arrow_schema)
+                for row in rows or ():
+                    data["request_id"].append(unit["request_id"])
+                    data["fetched_at"].append(fetched_at)
+                    data["bar_time"].append(row[0])
+                    data["ticker"].append(row[1])
+                    for i, m in enumerate(PROVIDER_MEASURES):
+                        v = row[2 + i]
+                        data[m].append(None if v is None else float(v))
+            if data["request_id"]:
+                # One output batch per input batch of units, not one per service call.
+                yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     return run
 
