@@ -94,28 +94,32 @@ def chain_ancestors(commits: DataFrame, starts: DataFrame, link: str = "parent_v
     jump = commits.where(F.col(link).isNotNull()).select(F.col("version").alias("v"), F.col(link).alias("j"))
     jump = _fix(jump)
     found = _fix(starts.select("name", "version", F.lit(0).alias("depth")))
+    commits_n = commits.count()
     step = 1
     pieces = [found]
     while True:
         shifted = (
-            frontier_all(pieces)
+            _union_all(pieces)
             .join(jump, F.col("version") == F.col("v"))
             .select("name", F.col("j").alias("version"), (F.col("depth") + step).alias("depth"))
         )
         shifted = _fix(shifted)
         if shifted.isEmpty():
-            break
+            return _union_all(pieces)
+        if step >= commits_n:
+            # No chain of n commits reaches depth n: the links loop.
+            raise ValueError(f"the {link} links of the commit graph form a cycle")
         pieces.append(shifted)
         a, b = jump.alias("a"), jump.alias("b")
         jump = _fix(a.join(b, F.col("a.j") == F.col("b.v")).select(F.col("a.v").alias("v"), F.col("b.j").alias("j")))
         step *= 2
-    return frontier_all(pieces)
 
 
-def frontier_all(pieces: list[DataFrame]) -> DataFrame:
+def _union_all(pieces: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, pieces)
 
 
+
 def dag_ancestors(commits: DataFrame, starts: DataFrame) -> DataFrame:
     """Versions reachable from each start through parent and merge links, in Spark.
 

@@ -383,3 +383,16 @@ def test_incremental_stream_in_several_micro_batches_matches_a_batch_ingest(spar
         lake.stored.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti"
     )
     assert multiset(tables.read(spark, spec).collect()) == multiset(expected.select(*BAR_COLUMNS).collect())
+
+
+def test_ancestry_of_a_looping_graph_terminates(spark):
+    # A made-up damaged commit graph: 3 -> 2 -> 3 loops.
+    commits = spark.createDataFrame(
+        [(1, None, None), (2, 3, None), (3, 2, None), (4, 1, 2)],
+        "version bigint, parent_version bigint, merged_version bigint",
+    )
+    starts = spark.createDataFrame([("x", 2), ("y", 4)], "name string, version bigint")
+    walked = {(r["name"], r["version"]) for r in V.ancestors(commits, starts, follow_merges=True).collect()}
+    assert walked == {("x", 2), ("x", 3), ("y", 4), ("y", 1), ("y", 2), ("y", 3)}
+    with pytest.raises(ValueError, match="cycle"):
+        V.chain_ancestors(commits, starts)
