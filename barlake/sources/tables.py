@@ -108,7 +108,9 @@ def append(df: DataFrame, spec: TableSpec, observation: Observation | None = Non
         *[F.col(c) if c not in missing else F.lit(None).cast(_type_of(spark, spec.name, c)).alias(c) for c in target_cols]
     )
     counted = aligned.observe(obs, F.count(F.lit(1)).alias("rows"))
-    clustered = counted.hint("rebalance", *spec.partition_by) if spec.partition_by else counted
+    # Without partition columns, a plain rebalance lets adaptive execution pack the rows
+    # into a few files of the advisory size.
+    clustered = counted.hint("rebalance", *spec.partition_by)
     table_order = spark.table(spec.name).columns
     clustered.select(*table_order).write.mode("append").insertInto(spec.name)
     return obs
