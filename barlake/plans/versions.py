@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -534,11 +535,17 @@ def promote_branch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     lake = Lake(spark, lake_dir)
     three, _, theirs_head = three_states(lake)
-    merged = V.merged_state(three)
-    store = staged_store(lake, "promote_branch")
-    if audit(merged).where(~F.col("passed")).limit(1).count() == 0:
-        changes, _ = V.merge(three, F.lit(None))
-        store.commit(changes.drop("_version"), "main", "merge dev into main", merged_version=theirs_head)
+    # The three-way join feeds the audit and the commit; it depends only on the change
+    # log, so a lost cached block is recomputed, never changed.
+    three.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = V.merged_state(three)
+        store = staged_store(lake, "promote_branch")
+        if audit(merged).where(~F.col("passed")).limit(1).count() == 0:
+            changes, _ = V.merge(three, F.lit(None))
+            store.commit(changes.drop("_version"), "main", "merge dev into main", merged_version=theirs_head)
+    finally:
+        three.unpersist()
     head = V.resolve_ref(store.refs(), "main")
     anc = V.ancestors(store.commits(), _start(spark, "main", head))
     return V.states(store.changes(), anc).select(*BAR_COLUMNS)
