@@ -8,6 +8,7 @@ order is kept as a table property, because Spark lists partition columns last.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -112,10 +113,36 @@ def append(df: DataFrame, spec: TableSpec, observation: Observation | None = Non
     # into a few files of the advisory size.
     clustered = counted.hint("rebalance", *spec.partition_by)
     table_order = spark.table(spec.name).columns
-    clustered.select(*table_order).write.mode("append").insertInto(spec.name)
+    with _parallel_small_writes(spark):
+        clustered.select(*table_order).write.mode("append").insertInto(spec.name)
     return obs
 
 
+MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def _parallel_small_writes(spark: SparkSession):
+    """Let a small batch bound for many partitions be written by several tasks.
+
+    Adaptive execution would otherwise pack a rebalanced batch below its 1 MB minimum
+    partition size into one task, which then creates every partition's file in turn.
+    A session that sets the minimum itself is left alone.
+    """
+    current = spark.conf.get(MIN_PARTITION_SIZE, None)
+    if current not in (None, "1MB"):
+        yield
+        return
+    spark.conf.set(MIN_PARTITION_SIZE, "64k")
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(MIN_PARTITION_SIZE)
+        else:
+            spark.conf.set(MIN_PARTITION_SIZE, current)
+
+
 def _type_of(spark: SparkSession, name: str, column: str) -> T.DataType:
     return spark.table(name).schema[column].dataType
 
