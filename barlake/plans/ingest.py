@@ -371,3 +371,13 @@ BACKFILL_QUOTES_SQL = with_ctes(
 ) + """
 SELECT l.trade_date, open, high, low, close, adj_close, volume, l.symbol
 FROM latest l JOIN pairs p ON p.symbol = l.symbol AND p.trade_date = l.trade_date WHERE rn = 1"""
+
+
+def ingest_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The quarantine table a daily ingest leaves: rows without a symbol or with a fractional volume."""
+    return _staged_run(spark, lake_dir, "ingest_quarantine").rejected
+
+
+INGEST_QUARANTINE_SQL = with_ctes(PARSED_REQUESTS_CTE, MAIN_VALID_CTE, classified("main_valid")) + """
+SELECT request_id, bar_time, symbol, traded_volume, reason FROM cls
+WHERE reason IN ('missing_symbol', 'fractional_volume')"""

@@ -36,7 +36,7 @@ CASES = [
     (streams, "incremental_ingest"), (quotes, "rejected_bars"), (versions, "rollback_to_tag"),
     (analytics, "daily_returns"), (analytics, "listing_coverage"), (versions, "promote_branch"),
     (versions, "branch_ingest"), (analytics, "adjustment_changes"),
-    (evolution, "schema_change_check"),
+    (evolution, "schema_change_check"), (ingest, "ingest_quarantine"),
 ]
 
 
