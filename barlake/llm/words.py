@@ -35,24 +35,26 @@ class WordEncoder:
         self.recent: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
-    def _plain(self, word: str) -> bool:
-        body = word[1:] if word[:1] in ("\n", self.first) else word
-        return body.split() == [body] and not any(c in body for c in self.special)
+    def _plain(self, words: list[str]) -> bool:
+        """Whether none of the words holds white space, beyond a first line break, or a special character."""
+        bodies = [w[1:] if w[:1] in ("\n", self.first) else w for w in words]
+        joined = " ".join(bodies)
+        return joined.split() == bodies and not any(c in joined for c in self.special)
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         if len(self.recent) > self.limit:
             self.older, self.recent = self.recent, {}
-        recent, older = self.recent, self.older
-        new = []
-        for word in words:
-            if word not in recent:
-                if word in older:
-                    recent[word] = older[word]
-                elif self._plain(word):
-                    new.append(word)
-                else:
-                    recent[word] = None  # joining it fails, and the text is encoded whole
-        recent.update(zip(new, self.encode_words(new)))
+        new = words - self.recent.keys()
+        if self.older:
+            known = new & self.older.keys()
+            self.recent.update((w, self.older[w]) for w in known)
+            new -= known
+        ordered = list(new)
+        if not self._plain(ordered):
+            odd = [w for w in ordered if not self._plain([w])]
+            self.recent.update(dict.fromkeys(odd))  # joining None fails, and the text is encoded whole
+            ordered = list(new.difference(odd))
+        self.recent.update(zip(ordered, self.encode_words(ordered)))
 
     def texts(self, texts: Iterable[str | None], chars: int = 500_000) -> Iterator[bytes]:
         """The packed ids of each text, in order; null counts as empty. Works on about ``chars`` at a time."""
