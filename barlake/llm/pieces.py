@@ -113,6 +113,7 @@ class PieceCodec:
         # A control id covers nothing, a byte id one byte. An unknown piece has no fixed length.
         self.lengths = np.array([{3: 0, 6: 1, 2: -1}.get(p.type, len(p.piece.encode())) for p in proto.pieces])
         space = SPACE.decode()
+        self.spaces = np.array([p.piece.count(space) for p in proto.pieces])
         spans_words = any("\n" in p.piece or space in p.piece.lstrip(space) for p in proto.pieces)
         simple = not rules.units and spec.add_dummy_prefix and not spec.remove_extra_whitespaces
         self.words = WordEncoder(self._encode, self._encode_words, first_word=False, special=space)
@@ -131,8 +132,10 @@ class PieceCodec:
 
     def ends(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Where each piece ends in the source, in bytes; it begins where the one before ends."""
-        normal, align = self.normalize(text)
         lengths = self.lengths[ids]
+        if self.by_word:  # every character stands for itself, after one space that the model puts first
+            return np.maximum(np.cumsum(lengths - 2 * self.spaces[ids]) - 1, 0)
+        normal, align = self.normalize(text)
         if (lengths < 0).any():
             pieces = self.model.encode(text, out_type="immutable_proto").pieces
             lengths = np.array([len(p.surface.encode()) if n < 0 else n for p, n in zip(pieces, lengths)])
