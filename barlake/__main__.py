@@ -22,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from barlake.plans.ingest import ingest_daily
-from barlake.schema import BAR_SCHEMA, LISTINGS_SCHEMA, RESPONSES_SCHEMA
+from barlake.schema import BAR_SCHEMA, LISTINGS_SCHEMA, REJECTED_SCHEMA, RESPONSES_SCHEMA
 from barlake.sources import provider
 from barlake.sources.tables import TableSpec
 
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--ref", default=None, help="branch the request is aimed at")
     p.add_argument("--format", default="parquet", choices=["parquet", "orc"])
     p.add_argument("--guard", default="key", choices=["key", "batch"])
+    p.add_argument("--quarantine-path", help="folder of the table of rejected rows, named after the bar table")
     source = p.add_mutually_exclusive_group(required=True)
     source.add_argument("--fetch", help="module:function of a quote service fetch")
     source.add_argument("--answers", help="Parquet table of provider answers keyed by request")
@@ -54,13 +55,13 @@ def main(argv: list[str] | None = None) -> int:
         source_fn = provider.service_provider(_load_fetch(args.fetch))
     else:
         source_fn = provider.table_provider(spark.read.schema(RESPONSES_SCHEMA).parquet(args.answers))
+    rejected = TableSpec(f"{args.table}_rejected", args.quarantine_path, REJECTED_SCHEMA, ()) if args.quarantine_path else None
     try:
-        result = ingest_daily(spark, args.trade_date, args.tickers, source_fn, listings, table, args.ref, args.guard)
+        result = ingest_daily(spark, args.trade_date, args.tickers, source_fn, listings, table, args.ref, args.guard, rejected)
     except ValueError as e:
         print(json.dumps({"status": "invalid_request", "error": str(e)}))
         return 2
-    status = "loaded" if result.rows else "already_loaded_or_no_data"
-    print(json.dumps({"status": status, "rows": result.rows, "trade_date": args.trade_date}))
+    print(json.dumps({"status": result.status, "rows": result.rows, "trade_date": args.trade_date}))
     return 0
 
 

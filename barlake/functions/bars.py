@@ -39,9 +39,9 @@ def nan_to_null(value) -> Column:
 
 
 def is_fractional(value) -> Column:
-    """True for a present, non-NaN double that is not a whole number."""
+    """True for a present, non-NaN double that no BIGINT can hold: a fraction, or too large."""
     c = as_col(value)
-    return c.isNotNull() & ~F.isnan(c) & (c != F.rint(c))
+    return c.isNotNull() & ~F.isnan(c) & ((c != F.rint(c)) | (F.abs(c) >= F.lit(2.0**63)))
 
 
 def whole_to_long(value) -> Column:

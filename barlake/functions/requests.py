@@ -14,8 +14,8 @@ from barlake.functions.util import as_col
 # separator and next-line controls that a Python ``str.strip`` also removes.
 EDGE_SPACE = r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
 
-# A trade date is four year digits, then one- or two-digit month and day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# A trade date is four year digits, then one- or two-digit month and day. There is no year 0.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_tickers(tickers) -> Column:

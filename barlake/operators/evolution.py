@@ -36,10 +36,16 @@ def classify_change(source: T.DataType | None, target: T.DataType | None, rename
 def schema_changes(source: T.StructType, target: T.StructType, renames: dict[str, str] | None = None) -> list[dict]:
     """Per target column: where it comes from and how, plus ``drop`` rows for unused sources.
 
-    A narrowing (for example BIGINT to INT) is an error naming the column.
+    A narrowing (for example BIGINT to INT) is an error naming the column, and so is a rename
+    onto a column that the source has as well.
     """
     renames = renames or {}
-    by_target = {renames.get(f.name, f.name): f for f in source.fields}
+    by_target: dict[str, T.StructField] = {}
+    for f in source.fields:
+        name = renames.get(f.name, f.name)
+        if name in by_target:
+            raise ValueError(f"columns {by_target[name].name} and {f.name} would both become {name}")
+        by_target[name] = f
     rows = []
     for t in target.fields:
         s = by_target.get(t.name)

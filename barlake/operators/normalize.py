@@ -183,9 +183,8 @@ def label_single_symbol(answers: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def rename_fields(df: DataFrame, mapping: dict[str, str] = PROVIDER_FIELDS) -> DataFrame:
-    """Rename provider fields to table names; names absent from ``df`` are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
+    """Rename provider fields to table names, matching case exactly; absent names are ignored."""
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 
 def project(

@@ -8,13 +8,9 @@ The state at a version is the newest change per key among the version and its
 ``parent_version`` ancestors, without deletes. Versions grow across branches, so a plain
 ``_version <= v`` filter would leak other branches' commits: ancestry is walked instead.
 
-Ancestry is metadata work over the commit graph, one row per commit. Up to
-``GRAPH_WALK_LIMIT`` commits, the graph's link columns (three longs per commit) are read
-once and walked on the driver, the way a table format resolves snapshot ancestry; the
-result goes back as a small DataFrame. Beyond that bound, binary lifting runs as Spark
-joins: each round joins the ancestors found so far with a jump table that skips ``2^k``
-parents, and squares the jump table, so a history ``d`` commits deep takes ``log2(d)``
-rounds, each checkpointed to cut the plan.
+Ancestry is found by doubling: each round joins the ancestors known so far with tables that
+skip one, two and four times as many parents as the round before, so a history ``d`` commits
+deep takes about ``log8(d)`` rounds for all refs together. Each round is checkpointed.
 """
 
 from __future__ import annotations
@@ -26,120 +22,70 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import same_value
 from barlake.schema import BAR_KEY, MEASURE_COLUMNS
+from barlake.session import checkpoint_dir
 
 UPSERT = "upsert"
 DELETE = "delete"
-# Ancestor sets up to this many rows are broadcast to the change scan; larger ones shuffle.
-BROADCAST_ROWS = 2_000_000
-# Ancestor version lists up to this length are also pushed into the change scan.
-PRUNE_LIST_LIMIT = 10_000
-# Commit graphs up to this many commits are walked on the driver (about 24 bytes each).
-GRAPH_WALK_LIMIT = 200_000
+# Ancestor sets up to this many rows (a name and a number each, about 10 MB) are broadcast to
+# the change scan; larger ones shuffle.
+BROADCAST_ROWS = 200_000
 
 
 def _fix(df: DataFrame) -> DataFrame:
     """Materialize a small intermediate in the shared checkpoint folder, cutting its lineage."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _commit_links(commits: DataFrame) -> dict[int, tuple[int | None, int | None]] | None:
-    """The commit graph as ``version -> (parent, merged)`` when it is within the walk bound."""
-    links = commits.select("version", "parent_version", "merged_version")
-    rows = links.limit(GRAPH_WALK_LIMIT + 1).collect()
-    if len(rows) > GRAPH_WALK_LIMIT:
-        return None
-    return {r["version"]: (r["parent_version"], r["merged_version"]) for r in rows}
+def _hop(found: DataFrame, jump: DataFrame, step: int) -> DataFrame:
+    """``found`` and what lies ``step`` links further."""
+    further = found.join(jump, F.col("version") == F.col("v")).select("name", F.col("j").alias("version"), (F.col("depth") + step).alias("depth"))
+    return found.unionByName(further)
 
 
-def _walk(graph, start: int, follow_merges: bool):
-    """Ancestors of ``start`` with their smallest depth, following parents (and merges)."""
-    seen = {start: 0}
-    frontier = [start]
-    while frontier:
-        nxt = []
-        for v in frontier:
-            parent, merged = graph.get(v, (None, None))
-            for a in (parent, merged) if follow_merges else (parent,):
-                if a is not None and a not in seen:
-                    seen[a] = seen[v] + 1
-                    nxt.append(a)
-        frontier = nxt
-    return seen
+def _twice(jump: DataFrame) -> DataFrame:
+    a, b = jump.alias("a"), jump.alias("b")
+    return a.join(b, F.col("a.j") == F.col("b.v")).select(F.col("a.v").alias("v"), F.col("b.j").alias("j"))
 
 
-def ancestors(commits: DataFrame, starts: DataFrame, follow_merges: bool = False) -> DataFrame:
-    """``name, version, depth`` for every version reachable from each start.
-
-    ``follow_merges`` also follows ``merged_version``. Small commit graphs are walked on
-    the driver; larger ones by distributed binary lifting.
-    """
-    spark = commits.sparkSession
-    graph = _commit_links(commits)
-    if graph is None:
-        return dag_ancestors(commits, starts) if follow_merges else chain_ancestors(commits, starts)
-    starts_rows = starts.select("name", "version").collect()
-    out = []
-    for r in starts_rows:
-        for v, d in _walk(graph, r["version"], follow_merges).items():
-            out.append((r["name"], v, d))
-    return spark.createDataFrame(out, "name string, version bigint, depth int")
-
-
-def chain_ancestors(commits: DataFrame, starts: DataFrame, link: str = "parent_version") -> DataFrame:
-    """Every version reached from each start by following ``link`` to the root, in Spark.
-
-    ``starts`` has ``name`` and ``version``. Result: ``name, version, depth`` with the
-    start itself at depth 0. A start missing from ``commits`` yields only itself.
-    """
-    jump = commits.where(F.col(link).isNotNull()).select(F.col("version").alias("v"), F.col(link).alias("j"))
-    jump = _fix(jump)
-    found = _fix(starts.select("name", "version", F.lit(0).alias("depth")))
-    commits_n = commits.count()
-    step = 1
-    pieces = [found]
+def _follow_parents(commits: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` (``name, version, depth``) with every version on the parent chains behind it, at its smallest depth."""
+    jump = _fix(commits.where(F.col("parent_version").isNotNull()).select(F.col("version").alias("v"), F.col("parent_version").alias("j")))
+    step, known = 1, -1
     while True:
-        shifted = (
-            _union_all(pieces)
-            .join(jump, F.col("version") == F.col("v"))
-            .select("name", F.col("j").alias("version"), (F.col("depth") + step).alias("depth"))
-        )
-        shifted = _fix(shifted)
-        if shifted.isEmpty():
-            return _union_all(pieces)
-        if step >= commits_n:
-            # No chain of n commits reaches depth n: the links loop.
-            raise ValueError(f"the {link} links of the commit graph form a cycle")
-        pieces.append(shifted)
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = _fix(a.join(b, F.col("a.j") == F.col("b.v")).select(F.col("a.v").alias("v"), F.col("b.j").alias("j")))
-        step *= 2
-
-
-def _union_all(pieces: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, pieces)
-
+        rows = found.count()
+        if rows == known:  # nothing new within ``step`` links: the chains have ended, or only loop
+            return found
+        known = rows
+        second = _twice(jump)
+        fourth = _twice(second)
+        reached = _hop(_hop(_hop(found, jump, step), second, 2 * step), fourth, 4 * step)
+        found = _fix(reached.groupBy("name", "version").agg(F.min("depth").alias("depth")))
+        jump = _fix(_twice(fourth))
+        step *= 8
 
 
-def dag_ancestors(commits: DataFrame, starts: DataFrame) -> DataFrame:
-    """Versions reachable from each start through parent and merge links, in Spark.
+def ancestors(commits: DataFrame, starts: DataFrame, follow_merges: bool = False) -> DataFrame:
+    """``name, version, depth`` for every version reachable from each start (``name, version``).
 
-    Parent chains are walked by binary lifting; the merge links met on them start new
-    chains, repeated until no new version appears. Rounds grow with merge nesting only.
+    Links are followed to ``parent_version`` and, with ``follow_merges``, also to
+    ``merged_version``; ``depth`` is the smallest number of links, 0 for the start itself. A
+    parent that has no commit row is an ancestor without ancestors of its own, and so is a
+    start without one. In a damaged history whose links loop, each version appears once.
     """
-    found = chain_ancestors(commits, starts).select("name", "version")
+    found = _follow_parents(commits, _fix(starts.select("name", "version", F.lit(0).alias("depth")).distinct()))
+    if not follow_merges:
+        return found
+    merges = commits.where(F.col("merged_version").isNotNull()).select("version", "merged_version")
     while True:
-        merged = (
-            found.join(commits.select("version", "merged_version"), "version")
-            .where(F.col("merged_version").isNotNull())
-            .select("name", F.col("merged_version").alias("version"))
-            .join(found, ["name", "version"], "left_anti")
-            .distinct()
-        )
-        merged = _fix(merged)
-        if merged.isEmpty():
+        side = found.join(merges, "version").select("name", F.col("merged_version").alias("version"), (F.col("depth") + 1).alias("depth"))
+        side = side.groupBy("name", "version").agg(F.min("depth").alias("depth"))
+        nearer = side.join(found.withColumnRenamed("depth", "known"), ["name", "version"], "left")
+        nearer = _fix(nearer.where("known is null or depth < known").select("name", "version", "depth"))
+        if nearer.isEmpty():
             return found
-        more = chain_ancestors(commits, merged).select("name", "version")
-        found = _fix(found.unionByName(more).distinct())
+        both = found.unionByName(_follow_parents(commits, nearer))
+        found = _fix(both.groupBy("name", "version").agg(F.min("depth").alias("depth")))
 
 
 def ref_starts(refs: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -148,11 +94,6 @@ def ref_starts(refs: DataFrame, names: list[str] | None = None) -> DataFrame:
     return r.where(F.col("name").isin(names)) if names else r
 
 
-def _sized_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= BROADCAST_ROWS else df
-
-
 def states(
     changes: DataFrame,
     ancestors: DataFrame,
@@ -161,18 +102,16 @@ def states(
 ) -> DataFrame:
     """The state of each ``name`` in ``ancestors`` (``name, version``): newest change per key.
 
-    The ancestor set is small (refs times history depth) and is broadcast after a size
-    check; when its versions fit a short list they also filter the change scan, pruning
-    a log partitioned by version. The change log is scanned once and reduced by a
-    partially aggregated ``max`` over ``(_version, payload)``, so repeated keys shrink
-    before the shuffle.
+    The lowest and highest version of the set limit the change scan, which prunes a log
+    partitioned by version. The set itself is small (refs times history depth) and is
+    broadcast after a check of its size. One scan of the log serves all names; a partially
+    aggregated ``max`` over ``(_version, payload)`` shrinks repeated keys before the shuffle.
     """
     pairs = ancestors.select("name", F.col("version").alias("_version")).distinct()
-    versions = [r[0] for r in pairs.select("_version").distinct().limit(PRUNE_LIST_LIMIT + 1).collect()]
-    if len(versions) <= PRUNE_LIST_LIMIT:
-        # A literal list prunes ``_version`` partitions and Parquet row groups at the scan.
-        changes = changes.where(F.col("_version").isin(versions))
-    visible = changes.join(_sized_broadcast(pairs), "_version")
+    size = pairs.agg(F.count("*").alias("rows"), F.min("_version").alias("low"), F.max("_version").alias("high")).first()
+    if size["rows"] <= BROADCAST_ROWS:
+        pairs = F.broadcast(pairs)
+    visible = changes.where(F.col("_version").between(F.lit(size["low"]), F.lit(size["high"]))).join(pairs, "_version")
     payload = [c for c in changes.columns if c not in keys]
     newest = visible.groupBy("name", *keys).agg(
         F.max(F.struct(F.col("_version"), *[F.col(c).alias(f"_p_{c}") for c in payload if c != "_version"])).alias("_n")

@@ -43,6 +43,7 @@ class IngestResult:
     appended: DataFrame
     rejected: DataFrame
     skipped: DataFrame | None = None
+    status: str = ""
 
 
 def request_bars(requests: DataFrame, answers: DataFrame, listings: DataFrame, refs=MAIN_REFS):
@@ -119,10 +120,10 @@ def ingest(
         if quarantine is not None:
             tables.ensure_table(spark, quarantine)
             rejects = normalize.rejected_rows(cls, [normalize.MISSING_SYMBOL, normalize.FRACTIONAL_VOLUME])
-            tables.append(rejects, quarantine)
+            tables.append(rejects.exceptAll(tables.read(spark, quarantine)), quarantine)
         if skip_log is not None and skipped is not None:
             tables.ensure_table(spark, skip_log)
-            tables.append(skipped, skip_log)
+            tables.append(skipped.exceptAll(tables.read(spark, skip_log).select(*skipped.columns)), skip_log)
         appended, rows = append_new(spark, batch, target)
     finally:
         cls.unpersist()
@@ -161,9 +162,15 @@ def ingest_daily(
     target: tables.TableSpec,
     ref: str | None = None,
     mode: str = "key",
+    quarantine: tables.TableSpec | None = None,
 ) -> IngestResult:
     """Entry point for one day and a comma-separated ticker list.
 
+    The stored table is checked first: if it has a bar of every requested symbol (with the
+    batch guard, of any), the provider is not asked. Otherwise its answers are fetched once
+    and kept in the checkpoint folder. Rejected rows go to ``quarantine`` if given. The
+    result's ``status`` is ``loaded``, ``already_loaded`` or ``no_data``.
+
     ``provider`` maps a requests DataFrame to answer rows (see ``barlake.sources.provider``).
     An invalid date or an empty ticker list is an error, not a silent no-op.
     """
@@ -171,8 +178,18 @@ def ingest_daily(
     problems = req_ops.request_validation(request).collect()
     if problems:
         raise ValueError(f"invalid request: {problems[0]['reason']}")
-    answers = provider(request)
-    return ingest(spark, request, answers, listings, target, refs=[ref] if ref else MAIN_REFS, mode=mode)
+    refs = [ref] if ref else MAIN_REFS
+    tables.ensure_table(spark, target)
+    asked = req_ops.request_symbols(req_ops.valid_requests(request, refs)).select("symbol", "trade_date").distinct()
+    known = asked.join(tables.read(spark, target).select("symbol", "trade_date"), ["symbol", "trade_date"], "left_semi").count()
+    if known and (mode == "batch" or known == asked.count()):
+        nothing = tables.read(spark, target).where(F.lit(False))
+        return IngestResult(0, nothing, spark.createDataFrame([], REJECTED_SCHEMA), status="already_loaded")
+    checkpoint_dir(spark)
+    answers = provider(request).checkpoint()
+    result = ingest(spark, request, answers, listings, target, refs=refs, mode=mode, quarantine=quarantine)
+    result.status = "loaded" if result.rows else "no_data"
+    return result
 
 
 # ---------------------------------------------------------------------------

@@ -9,9 +9,13 @@ from barlake.plans.lake import Lake
 from barlake.plans.tables import staged_table
 from barlake.session import scratch_path
 from barlake.sources import tables
+from barlake.sources.lake import table_path
 from barlake.streaming.incremental import answer_stream, ingest_stream
 
 
+FILES_PER_BATCH = 100
+
+
 def incremental_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Load the lake's provider answers as a stream into a table extending the stored bars.
 
@@ -21,7 +25,8 @@ def incremental_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     target = staged_table(spark, "incremental_ingest", ("trade_date",))
     checkpoint = scratch_path(spark, "incremental_ingest_checkpoint")
-    stream = answer_stream(spark, lake_dir, "quote_responses.parquet")
+    # As a pattern, the path may be one file or a folder of files; a plain path must be a folder.
+    stream = answer_stream(spark, table_path(lake_dir, "quote_responses")[:-1] + "[t]", max_files_per_trigger=FILES_PER_BATCH)
     q = ingest_stream(stream, lake.requests, lake.listings, target, checkpoint, also_stored=lake.stored)
     q.awaitTermination()
     return tables.read(spark, target)

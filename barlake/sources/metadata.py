@@ -91,9 +91,11 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(files: DataFrame) -> DataFrame:
-    """Parse ``path, body`` rows into ``path, doc``, keeping only metadata JSON objects."""
+    """Parse ``path, body`` rows into ``path, doc``, keeping only bodies that are one JSON object and nothing else."""
     named = files.where(F.col("path").endswith(METADATA_SUFFIX))
-    is_object = F.json_object_keys("body").isNotNull()
+    # The parser stops after the first value; as an array element, the whole text has to parse.
+    whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    is_object = F.json_object_keys("body").isNotNull() & whole
     parsed = named.where(is_object).select("path", F.from_json("body", DOCUMENT, {"mode": "PERMISSIVE"}).alias("doc"))
     return parsed.where(F.col("doc").isNotNull())
 

@@ -37,6 +37,9 @@ def table_provider(answers: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return provide
 
 
+ROWS_PER_BATCH = 10_000
+
+
 def fetch_units(requests: DataFrame, batch_size: int = 50) -> DataFrame:
     """Valid requests as symbol batches: ``request_id, window_start, window_end, batch, symbols``.
 
@@ -70,8 +73,8 @@ def _fetch_partition(fetch: FetchFn) -> Callable[[Iterator[pa.RecordBatch]], Ite
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data: dict[str, list] = {n: [] for n in names}
         for rb in batches:
-            data: dict[str, list] = {n: [] for n in names}
             for unit in rb.to_pylist():
                 start = dt.date.fromisoformat(unit["window_start"])
                 end = dt.date.fromisoformat(unit["window_end"])
@@ -85,9 +88,11 @@ def _fetch_partition(fetch: FetchFn) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     for i, m in enumerate(PROVIDER_MEASURES):
                         v = row[2 + i]
                         data[m].append(None if v is None else float(v))
-            if data["request_id"]:
-                # One output batch per input batch of units, not one per service call.
-                yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+                if len(data["request_id"]) >= ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+                    data = {n: [] for n in names}
+        if data["request_id"]:
+            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     return run
 
@@ -97,7 +102,8 @@ def service_provider(fetch: FetchFn, batch_size: int = 50, tasks: int | None = N
 
     def provide(requests: DataFrame) -> DataFrame:
         units = fetch_units(requests, batch_size)
-        spread = units.repartition(tasks, "request_id", "batch") if tasks else units.repartition("request_id", "batch")
+        # A call list is a few bytes, so only a stated number of partitions keeps the calls apart.
+        spread = units.repartition(tasks or units.sparkSession.sparkContext.defaultParallelism, "request_id", "batch")
         return spread.mapInArrow(_fetch_partition(fetch), RESPONSES_SCHEMA)
 
     return provide

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.schema import BAR_SCHEMA
+from barlake.schema import BAR_KEY, BAR_SCHEMA
 
 ORDER_PROPERTY = "barlake.column_order"
 
@@ -95,6 +95,9 @@ def read(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def append(df: DataFrame, spec: TableSpec, observation: Observation | None = None) -> Observation:
     """Append a batch by column name; existing files are never rewritten.
 
+    A batch without a key or partition column is an error, and so is a column that the table
+    lacks. Other absent columns are written as nulls.
+
     Rows are rebalanced by the partition columns first, so a partition usually gets one
     file per append rather than one per input task, while adaptive execution still
     splits a partition that holds a large share of the batch over several tasks. The row
@@ -105,6 +108,11 @@ def append(df: DataFrame, spec: TableSpec, observation: Observation | None = Non
     target_cols = declared_columns(spark, spec.name)
     obs = observation or Observation(f"append_{uuid.uuid4().hex[:8]}")
     missing = [c for c in target_cols if c not in df.columns]
+    required = {*spec.partition_by, *(c for c in BAR_KEY if c in target_cols)}
+    if lacking := sorted(required.intersection(missing)):
+        raise ValueError(f"the batch lacks key column(s): {', '.join(lacking)}")
+    if unknown := [c for c in df.columns if c not in target_cols]:
+        raise ValueError(f"the table has no column(s): {', '.join(unknown)}")
     aligned = df.select(
         *[F.col(c) if c not in missing else F.lit(None).cast(_type_of(spark, spec.name, c)).alias(c) for c in target_cols]
     )
@@ -164,10 +172,12 @@ def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
     """Rewrite the table into at most one file per partition, without changing its rows.
 
     The compacted copy is written to a new folder next to the old one; only then is the
-    catalog entry switched to it, so readers never see old and new files together. The
+    catalog entry switched to it, so readers never see old and new files together. If rows
+    arrived meanwhile, the switch is not made and an error raised. The
     old files are left for the caller to remove once no reader uses them.
     """
     rows = read(spark, spec)
+    before = sorted(rows.inputFiles())
     new_path = f"{spec.path.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
     (
         rows.repartition(*spec.partition_by)
@@ -176,6 +186,8 @@ def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
         .partitionBy(*spec.partition_by)
         .save(new_path)
     )
+    if sorted(read(spark, spec).inputFiles()) != before:
+        raise RuntimeError(f"{spec.name} changed while it was compacted; it stays as it is")
     spark.sql(f"ALTER TABLE {_quote(spec.name)} SET LOCATION {_literal(new_path)}")
     spark.catalog.refreshTable(spec.name)
     return TableSpec(spec.name, new_path, spec.schema, spec.partition_by, spec.fmt, spec.properties)

@@ -73,6 +73,29 @@ class VersionStore:
         newest = log.groupBy("name").agg(F.max(F.struct("set_by", "kind", "version")).alias("r"))
         return newest.select("name", F.col("r.kind").alias("kind"), F.col("r.version").alias("version"))
 
+    def set_ref(self, name: str, kind: str, version: int) -> None:
+        """Create a branch or tag at a commit; it is stored, and an existing name is an error."""
+        if self.refs().where(F.col("name") == name).count():
+            raise ValueError(f"ref {name!r} already exists")
+        if not self.commits().where(F.col("version") == version).count():
+            raise ValueError(f"no commit {version}")
+        self._log_ref(name, kind, version, version)
+
+    def create_branch(self, name: str, source: str = "main") -> int:
+        """A branch at the version that another ref points to. No data is copied."""
+        version = V.resolve_ref(self.refs(), source)
+        self.set_ref(name, "branch", version)
+        return version
+
+    def tag(self, name: str, source: str = "main") -> int:
+        """Pin the version that a ref points to now, to be read again at any time."""
+        version = V.resolve_ref(self.refs(), source)
+        self.set_ref(name, "tag", version)
+        return version
+
+    def _log_ref(self, name: str, kind: str, version: int, set_by: int) -> None:
+        tables.append(self.spark.createDataFrame([(name, kind, version, set_by)], REF_LOG_SCHEMA), self.refs_spec)
+
     def next_version(self) -> int:
         top_commit = V.next_version(self.commits())
         top_change = self.changes().agg(F.max("_version")).first()[0]
@@ -86,16 +109,18 @@ class VersionStore:
         merged_version: int | None = None,
         at: dt.datetime | None = None,
     ) -> int:
-        """Commit ``changes`` (payload and ``_op``) on ``branch``; returns the new version."""
+        """Commit ``changes`` (payload and ``_op``) on ``branch``; returns the new version.
+
+        The first commit of an empty store creates its branch; later on an unknown branch is an error.
+        """
         version = self.next_version()
-        parent = V.resolve_ref(self.refs(), branch)
+        parent = None if self.refs().isEmpty() and self.commits().isEmpty() else V.resolve_ref(self.refs(), branch)
         stamped = changes.withColumn("_version", F.lit(version).cast("bigint"))
         tables.append(stamped.select(*[f.name for f in CHANGES_SCHEMA.fields]), self.changes_spec)
         when = at or dt.datetime.now(dt.timezone.utc)
         row = [(version, parent, merged_version, branch, when, message)]
         tables.append(self.spark.createDataFrame(row, COMMITS_SCHEMA), self.commits_spec)
-        ref = [(branch, "branch", version, version)]
-        tables.append(self.spark.createDataFrame(ref, REF_LOG_SCHEMA), self.refs_spec)
+        self._log_ref(branch, "branch", version, version)
         return version
 
     def committed(self, version: int) -> DataFrame:

@@ -23,15 +23,10 @@ MAIN_REFS = ["main", None]
 
 
 def answer_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Provider answer files landing in ``folder`` as a stream, with the declared schema.
-
-    ``file_glob`` keeps only matching file names, for a folder shared with other tables.
-    """
+    """Provider answer files landing in ``folder`` (or matching it as a pattern) as a stream, with the declared schema."""
     reader = spark.readStream.schema(RESPONSES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

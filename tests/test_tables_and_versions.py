@@ -14,9 +14,11 @@ from barlake.operators import evolution
 from barlake.operators import versioning as V
 from barlake.plans import ingest, tables as table_plans, versions
 from barlake.plans.lake import Lake
-from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, GEN1_SCHEMA, REQUESTS_SCHEMA, RESPONSES_SCHEMA
+from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, GEN1_SCHEMA, REJECTED_SCHEMA, REQUESTS_SCHEMA, RESPONSES_SCHEMA
 from barlake.sources import metadata as md
+from barlake.session import scratch_path
 from barlake.sources import provider, tables
+from barlake.sources.version_store import VersionStore
 from barlake.streaming.incremental import answer_stream, ingest_stream
 
 NAN = float("nan")
@@ -189,15 +191,27 @@ def test_incremental_stream_survives_restart_without_checkpoint(spark):
 # Versioning
 
 
-def test_driver_walk_and_binary_lifting_agree(spark, sf001):
-    lake = Lake(spark, sf001)
-    starts = V.ref_starts(lake.refs)
-    walked = {tuple(r) for r in V.ancestors(lake.commits, starts).collect()}
-    lifted = {tuple(r) for r in V.chain_ancestors(lake.commits, starts).collect()}
-    assert walked == lifted
-    walked_dag = {tuple(r) for r in V.ancestors(lake.commits, starts, follow_merges=True).select("name", "version").collect()}
-    lifted_dag = {tuple(r) for r in V.dag_ancestors(lake.commits, starts).collect()}
-    assert walked_dag == lifted_dag
+def _links(spark, rows):
+    return spark.createDataFrame(rows, "version bigint, parent_version bigint, merged_version bigint")
+
+
+def test_ancestors_by_hand(spark):
+    # 1 <- 2 <- 3 <- 6 on one branch, 2 <- 4 <- 5 on another that 6 merges; 1's parent has no row.
+    commits = _links(spark, [(1, 0, None), (2, 1, None), (3, 2, None), (4, 2, None), (5, 4, None), (6, 3, 5)])
+    starts = spark.createDataFrame([("main", 6), ("side", 5), ("lost", 99)], "name string, version bigint")
+    chain = {tuple(r) for r in V.ancestors(commits, starts).collect()}
+    assert chain == {
+        ("main", 6, 0), ("main", 3, 1), ("main", 2, 2), ("main", 1, 3), ("main", 0, 4),
+        ("side", 5, 0), ("side", 4, 1), ("side", 2, 2), ("side", 1, 3), ("side", 0, 4), ("lost", 99, 0),
+    }
+    merged = {tuple(r) for r in V.ancestors(commits, starts, follow_merges=True).collect()}
+    assert merged == chain | {("main", 5, 1), ("main", 4, 2)}
+
+
+def test_ancestors_of_a_long_history(spark):
+    commits = _links(spark, [(v, v - 1 or None, None) for v in range(1, 101)])
+    found = V.ancestors(commits, spark.createDataFrame([("x", 100)], "name string, version bigint"))
+    assert {(r["version"], r["depth"]) for r in found.collect()} == {(v, 100 - v) for v in range(1, 101)}
 
 
 def _states(spark):
@@ -394,5 +408,81 @@ def test_ancestry_of_a_looping_graph_terminates(spark):
     starts = spark.createDataFrame([("x", 2), ("y", 4)], "name string, version bigint")
     walked = {(r["name"], r["version"]) for r in V.ancestors(commits, starts, follow_merges=True).collect()}
     assert walked == {("x", 2), ("x", 3), ("y", 4), ("y", 1), ("y", 2), ("y", 3)}
-    with pytest.raises(ValueError, match="cycle"):
-        V.chain_ancestors(commits, starts)
+    chain = {tuple(r) for r in V.ancestors(commits, starts).collect()}
+    assert chain == {("x", 2, 0), ("x", 3, 1), ("y", 4, 0), ("y", 1, 1)}
+
+
+def test_a_version_store_from_empty(spark):
+    root = scratch_path(spark, "first_store")
+    name = "lake.first_store_" + root.rsplit("-", 1)[-1]
+    cols = "symbol string, trade_date date, open double, high double, low double, close double, adj_close double, volume bigint, _op string"
+
+    def bar(price):
+        return spark.createDataFrame([("AAA", dt.date(2024, 1, 9), price, price, price, price, price, 1, "upsert")], cols)
+
+    store = VersionStore(spark, root, name)
+    first = store.commit(bar(1.0), "main", "one")
+    store.tag("pinned")
+    store.create_branch("dev")
+    second = store.commit(bar(2.0), "dev", "two")
+    with pytest.raises(ValueError, match="exists"):
+        store.tag("pinned", "dev")
+    again = VersionStore(spark, root, name)
+    assert {tuple(r) for r in again.refs().collect()} == {("main", "branch", first), ("dev", "branch", second), ("pinned", "tag", first)}
+    state = V.states(again.changes(), V.ancestors(again.commits(), V.ref_starts(again.refs(), ["pinned", "dev"])))
+    assert {(r["name"], r["open"]) for r in state.collect()} == {("pinned", 1.0), ("dev", 2.0)}
+
+
+def test_appends_refuse_missing_keys_and_unknown_columns(spark):
+    path = scratch_path(spark, "strict")
+    spec = tables.TableSpec("lake.strict_" + path.rsplit("-", 1)[-1], path)
+    tables.ensure_table(spark, spec)
+    with pytest.raises(ValueError, match="symbol"):
+        tables.append(spark.sql("select date'2024-01-09' as trade_date, 1.0D as open"), spec)
+    with pytest.raises(ValueError, match="opne"):
+        tables.append(spark.sql("select date'2024-01-09' as trade_date, 'AAA' as symbol, 1.0D as opne"), spec)
+
+
+def test_stream_reads_a_table_of_one_file_or_several(spark, data_root, tmp_path):
+    from barlake.plans import streams
+
+    lake = os.path.join(data_root, "sf0.001")
+    for name in ("listings", "quote_requests", "stored_bars", "quote_responses"):
+        table = spark.read.parquet(os.path.join(lake, f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    one, several = (streams.incremental_ingest(spark, x).collect() for x in (lake, str(tmp_path)))
+    assert one and multiset(one) == multiset(several)
+
+
+def test_daily_run_asks_once_and_keeps_rejects(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    fetch = counted_service(str(calls))
+    listings = spark.createDataFrame([("AAA", "UTC"), ("BBB", "UTC")], "symbol string, tz string")
+    path = scratch_path(spark, "daily")
+    name = "lake.daily_" + path.rsplit("-", 1)[-1]
+    spec = tables.TableSpec(name, path)
+    rejects = tables.TableSpec(f"{name}_rejected", path + "_rejected", REJECTED_SCHEMA, ())
+
+    def run(tickers):
+        result = ingest.ingest_daily(spark, "2024-01-09", tickers, provider.service_provider(fetch), listings, spec, quarantine=rejects)
+        return result.status, result.rows, result.rejected.count(), len(list(calls.iterdir()))
+
+    assert run("AAA") == ("loaded", 1, 0, 1)
+    assert run("AAA")[:2] == ("already_loaded", 0) and len(list(calls.iterdir())) == 1
+    assert run("BBB") == ("no_data", 0, 1, 2)  # its only bar has half a share of volume
+    assert run("BBB") == ("no_data", 0, 1, 3)  # asked again, but not set apart again
+
+
+def counted_service(folder):
+    """A made-up quote service that leaves a file for each call."""
+
+    def fetch(symbols, start, end):
+        import datetime
+        import uuid
+
+        open(os.path.join(folder, uuid.uuid4().hex), "w").close()
+        day = datetime.datetime(2024, 1, 9, tzinfo=datetime.timezone.utc)
+        return [(day, s, 1.0, 1.0, 1.0, 1.0, 1.0, 5.0 if s == "AAA" else 0.5) for s in symbols]
+
+    return fetch
