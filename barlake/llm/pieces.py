@@ -133,12 +133,12 @@ class PieceCodec:
     def ends(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Where each piece ends in the source, in bytes; it begins where the one before ends."""
         lengths = self.lengths[ids]
-        if self.by_word:  # every character stands for itself, after one space that the model puts first
+        if self.by_word and SPACE.decode() not in text:  # each character stands for itself, after a space that the model puts first
             return np.maximum(np.cumsum(lengths - 2 * self.spaces[ids]) - 1, 0)
         normal, align = self.normalize(text)
         if (lengths < 0).any():
-            pieces = self.model.encode(text, out_type="immutable_proto").pieces
-            lengths = np.array([len(p.surface.encode()) if n < 0 else n for p, n in zip(pieces, lengths)])
+            places = np.flatnonzero(lengths)  # all but the begin and end ids
+            lengths[places] = [len(p.encode()) for p in self.model.encode(text, out_type=str)]
         return align[np.minimum(np.cumsum(lengths), len(normal))]
 
     def decode(self, ids: np.ndarray) -> str:
