@@ -25,7 +25,7 @@ class WordEncoder:
 
     def __init__(
         self, encode: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]],
-        first_word: bool, special: str = "", limit: int = 400_000,
+        first_word: bool, special: str = "", limit: int = 120_000,
     ):
         self.encode = encode
         self.encode_words = encode_words
