@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from barlake.session import checkpoint_dir
 
 
+ROWS_PER_PART = 500_000
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _to_minimum(edges: DataFrame, only_larger: bool) -> DataFrame:
+def _to_minimum(edges: DataFrame, only_larger: bool, parts: int) -> DataFrame:
     """Link the neighbours of each node to the smallest node among them and itself.
 
     The smallest neighbour is an aggregate that is joined back, so a node with very many
@@ -21,8 +24,10 @@ def _to_minimum(edges: DataFrame, only_larger: bool) -> DataFrame:
     least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     linked = edges.join(least, "a")
     if only_larger:
-        return linked.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return linked.select("b", "low").union(least.select("a", "low")).toDF("a", "b")
+        linked = linked.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        linked = linked.select("b", "low").union(least.select("a", "low")).toDF("a", "b")
+    return linked.where("a != b").coalesce(parts).distinct().coalesce(parts)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,10 +40,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)
     edges = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = edges.distinct().checkpoint()
+    parts = edges.count() // ROWS_PER_PART + 1  # links are few and narrow: no more partitions than they fill
+    edges = edges.coalesce(parts)
     seen = None
     while True:
-        edges = _to_minimum(_both_ways(edges), only_larger=True).where("a != b").distinct()
-        edges = _to_minimum(edges, only_larger=False).where("a != b").distinct().checkpoint()
+        edges = _to_minimum(_both_ways(edges), only_larger=True, parts=parts)
+        edges = _to_minimum(edges, only_larger=False, parts=parts).checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
         if now == seen:
             return edges.toDF("node", "root").union(edges.select("b", "b").distinct())
