@@ -94,6 +94,19 @@ def ref_starts(refs: DataFrame, names: list[str] | None = None) -> DataFrame:
     return r.where(F.col("name").isin(names)) if names else r
 
 
+def _changes_at(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """The changes of the versions in ``versions``, with its other columns.
+
+    The lowest and highest version limit the change scan, which prunes a log partitioned by
+    version. The set itself is small (refs times history depth) and is broadcast after a check
+    of its size.
+    """
+    size = versions.agg(F.count("*").alias("rows"), F.min("_version").alias("low"), F.max("_version").alias("high")).first()
+    if size["rows"] <= BROADCAST_ROWS:
+        versions = F.broadcast(versions)
+    return changes.where(F.col("_version").between(F.lit(size["low"]), F.lit(size["high"]))).join(versions, "_version")
+
+
 def states(
     changes: DataFrame,
     ancestors: DataFrame,
@@ -102,16 +115,10 @@ def states(
 ) -> DataFrame:
     """The state of each ``name`` in ``ancestors`` (``name, version``): newest change per key.
 
-    The lowest and highest version of the set limit the change scan, which prunes a log
-    partitioned by version. The set itself is small (refs times history depth) and is
-    broadcast after a check of its size. One scan of the log serves all names; a partially
-    aggregated ``max`` over ``(_version, payload)`` shrinks repeated keys before the shuffle.
+    A partially aggregated ``max`` over ``(_version, payload)`` shrinks repeated keys before
+    the shuffle. To compare a few states key by key, use ``side_by_side``.
     """
-    pairs = ancestors.select("name", F.col("version").alias("_version")).distinct()
-    size = pairs.agg(F.count("*").alias("rows"), F.min("_version").alias("low"), F.max("_version").alias("high")).first()
-    if size["rows"] <= BROADCAST_ROWS:
-        pairs = F.broadcast(pairs)
-    visible = changes.where(F.col("_version").between(F.lit(size["low"]), F.lit(size["high"]))).join(pairs, "_version")
+    visible = _changes_at(changes, ancestors.select("name", F.col("version").alias("_version")).distinct())
     payload = [c for c in changes.columns if c not in keys]
     newest = visible.groupBy("name", *keys).agg(
         F.max(F.struct(F.col("_version"), *[F.col(c).alias(f"_p_{c}") for c in payload if c != "_version"])).alias("_n")
@@ -121,6 +128,26 @@ def states(
     return out if keep_deletes else out.where(F.col("_op") != DELETE)
 
 
+def side_by_side(
+    changes: DataFrame, ancestors: DataFrame, names: dict[str, str], keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS
+) -> DataFrame:
+    """A few states next to each other: per key one packed struct for each, null where it is absent.
+
+    ``names`` gives for each new column the ``name`` in ``ancestors`` whose state it holds. Every
+    change is marked with the states that can see it, and each state keeps the newest of those,
+    so one scan of the log and one shuffle serve them all. Keys in none of the states are left out.
+    """
+    seen = ancestors.where(F.col("name").isin(*names.values())).groupBy(F.col("version").alias("_version"))
+    seen = _fix(seen.agg(*[F.max(F.col("name") == name).alias(f"_in_{side}") for side, name in names.items()]))
+    row = F.struct("_version", *[c for c in changes.columns if c not in keys and c != "_version"])
+    newest = _changes_at(changes, seen).groupBy(*keys).agg(*[F.max(F.when(F.col(f"_in_{side}"), row)).alias(side) for side in names])
+    sides = [
+        F.when(F.col(f"{side}._op") != DELETE, F.struct(F.lit(True).alias("present"), *[F.col(f"{side}.{c}").alias(c) for c in cols])).alias(side)
+        for side in names
+    ]
+    return newest.select(*keys, *sides).where(F.coalesce(*[F.col(f"{side}.present") for side in names]))
+
+
 def rows_equal(left: str, right: str, cols: list[str] = MEASURE_COLUMNS) -> Column:
     """All ``cols`` equal between two struct columns, null equal to null and NaN to NaN."""
     return reduce(lambda a, b: a & b, [same_value(F.col(f"{left}.{c}"), F.col(f"{right}.{c}")) for c in cols])
@@ -144,13 +171,17 @@ def same_side(a: str, b: str, cols: list[str] = MEASURE_COLUMNS) -> Column:
 
 def diff(before: DataFrame, after: DataFrame, keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS) -> DataFrame:
     """Keys inserted, updated or deleted from ``before`` to ``after``, with the after measures."""
-    j = packed(before, "b", keys, cols).join(packed(after, "a", keys, cols), keys, "full_outer")
+    return changed_keys(packed(before, "before", keys, cols).join(packed(after, "after", keys, cols), keys, "full_outer"), keys, cols)
+
+
+def changed_keys(both: DataFrame, keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS) -> DataFrame:
+    """``diff`` of two states that already stand side by side as ``before`` and ``after``."""
     change = (
-        F.when(~present("b"), F.lit("inserted"))
-        .when(~present("a"), F.lit("deleted"))
-        .when(~rows_equal("a", "b", cols), F.lit("updated"))
+        F.when(~present("before"), F.lit("inserted"))
+        .when(~present("after"), F.lit("deleted"))
+        .when(~rows_equal("after", "before", cols), F.lit("updated"))
     )
-    return j.select(*keys, change.alias("change"), *[F.col(f"a.{c}").alias(c) for c in cols]).where(
+    return both.select(*keys, change.alias("change"), *[F.col(f"after.{c}").alias(c) for c in cols]).where(
         F.col("change").isNotNull()
     )
 
@@ -230,13 +261,17 @@ def merged_state(three: DataFrame, keys: list[str] = BAR_KEY, cols: list[str] =
 def restore(current: DataFrame, target: DataFrame, version: Column, keys: list[str] = BAR_KEY,
             cols: list[str] = MEASURE_COLUMNS) -> DataFrame:
     """Changes that turn ``current`` into ``target``: upserts of target rows, deletes of extras."""
-    j = packed(current, "cur", keys, cols).join(packed(target, "tgt", keys, cols), keys, "full_outer")
-    differs = ~same_side("cur", "tgt", cols)
-    return j.where(differs).select(
+    both = packed(current, "before", keys, cols).join(packed(target, "after", keys, cols), keys, "full_outer")
+    return restoring_changes(both, version, keys, cols)
+
+
+def restoring_changes(both: DataFrame, version: Column, keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS) -> DataFrame:
+    """``restore`` for two states that already stand side by side: from ``before`` to ``after``."""
+    return both.where(~same_side("before", "after", cols)).select(
         *keys,
-        *[F.when(present("tgt"), F.col(f"tgt.{c}")).alias(c) for c in cols],
+        *[F.when(present("after"), F.col(f"after.{c}")).alias(c) for c in cols],
         version.alias("_version"),
-        F.when(present("tgt"), F.lit(UPSERT)).otherwise(F.lit(DELETE)).alias("_op"),
+        F.when(present("after"), F.lit(UPSERT)).otherwise(F.lit(DELETE)).alias("_op"),
     )
 
 

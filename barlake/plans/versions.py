@@ -9,6 +9,7 @@ and aggregates over the change log.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -281,10 +282,8 @@ def snapshot_diff(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Keys inserted, updated or deleted from tag ``train-2024h1`` to branch ``dev``."""
     lake = Lake(spark, lake_dir)
     anc = V.ancestors(lake.commits, V.ref_starts(lake.refs, ["train-2024h1", "dev"]))
-    st = V.states(lake.changes, anc)
-    before = st.where(F.col("name") == "train-2024h1")
-    after = st.where(F.col("name") == "dev")
-    return V.diff(before, after).select("symbol", "trade_date", "change", *MEASURE_COLUMNS)
+    both = V.side_by_side(lake.changes, anc, {"before": "train-2024h1", "after": "dev"})
+    return V.changed_keys(both).select("symbol", "trade_date", "change", *MEASURE_COLUMNS)
 
 
 TWO_STATES = _recursive(
@@ -340,9 +339,8 @@ def rollback_to_tag(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     lake = Lake(spark, lake_dir)
     anc = V.ancestors(lake.commits, V.ref_starts(lake.refs, ["main", "eoy-2023"]))
-    st = V.states(lake.changes, anc)
     store = staged_store(lake, "rollback_to_tag")
-    ch = V.restore(st.where(F.col("name") == "main"), st.where(F.col("name") == "eoy-2023"), F.lit(None))
+    ch = V.restoring_changes(V.side_by_side(lake.changes, anc, {"before": "main", "after": "eoy-2023"}), F.lit(None))
     version = store.commit(ch.drop("_version"), "main", "restore tag eoy-2023")
     return store.committed(version).select(*CHANGE_COLUMNS)
 
@@ -399,13 +397,12 @@ MERGE_BASE_SQL = BASE_SQL + "\nSELECT ours_head, theirs_head, base_version FROM
 
 
 def three_states(lake: Lake):
-    """Base, ours (main) and theirs (dev) states joined per key, and the next version."""
+    """Base, ours (main) and theirs (dev) states side by side per key, and the heads of ours and theirs."""
     o, t, b = merge_base_version(lake)
     rows = [("ours", o), ("theirs", t)] + ([("base", b)] if b is not None else [])
     starts = lake.spark.createDataFrame(rows, "name string, version bigint")
-    st = V.states(lake.changes, V.ancestors(lake.commits, starts))
-    side = {n: st.where(F.col("name") == n).select(*BAR_COLUMNS) for n in ("base", "ours", "theirs")}
-    return V.three_way(side["base"], side["ours"], side["theirs"]), o, t
+    sides = {n: n for n in ("base", "ours", "theirs")}
+    return V.side_by_side(lake.changes, V.ancestors(lake.commits, starts), sides), o, t
 
 
 def merge_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -526,26 +523,41 @@ JOIN (
 PROMOTION_AUDIT_SQL = PROMOTION_AUDIT_SQL.replace("SELECT * FROM (VALUES", "SELECT check_name, violations, violations = 0 AS passed FROM (VALUES")
 
 
-def promote_branch(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Merge dev into main, promoting only when every audit check passes; main's state after.
+@dataclass
+class Promotion:
+    """What came of a promotion: the new version, None if an audit check failed, and the conflicting keys."""
+
+    version: int | None
+    conflicts: DataFrame
+
+
+def promote(lake: Lake, store: VersionStore) -> Promotion:
+    """Merge dev into main in ``store``, only if every audit check passes on the merged state.
 
-    Conflicts are reported to the caller through ``merge_conflicts``; here they keep
-    main's rows. On success the merge changes are committed on main with dev's head as
-    the merged version and the ref moves; on failure nothing is committed.
+    On success the merge changes are committed on main with dev's head as the merged version
+    and the ref moves; on failure nothing is committed. Conflicting keys keep main's rows and
+    are reported either way.
     """
-    lake = Lake(spark, lake_dir)
     three, _, theirs_head = three_states(lake)
-    # The three-way join feeds the audit and the commit; it depends only on the change
-    # log, so a lost cached block is recomputed, never changed.
+    # The three states feed the audit, the conflicts and the commit; they depend only on the
+    # change log, so a lost cached block is recomputed, never changed.
     three.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merged = V.merged_state(three)
-        store = staged_store(lake, "promote_branch")
-        if audit(merged).where(~F.col("passed")).limit(1).count() == 0:
-            changes, _ = V.merge(three, F.lit(None))
-            store.commit(changes.drop("_version"), "main", "merge dev into main", merged_version=theirs_head)
+        passed = audit(V.merged_state(three)).where(~F.col("passed")).isEmpty()
+        changes, conflicts = V.merge(three, F.lit(None))
+        conflicts = conflicts.checkpoint()
+        message = "merge dev into main"
+        version = store.commit(changes.drop("_version"), "main", message, merged_version=theirs_head) if passed else None
     finally:
         three.unpersist()
+    return Promotion(version, conflicts)
+
+
+def promote_branch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Promote dev to main if the merged state passes its audit; main's state afterwards."""
+    lake = Lake(spark, lake_dir)
+    store = staged_store(lake, "promote_branch")
+    promote(lake, store)
     head = V.resolve_ref(store.refs(), "main")
     anc = V.ancestors(store.commits(), _start(spark, "main", head))
     return V.states(store.changes(), anc).select(*BAR_COLUMNS)

@@ -236,6 +236,33 @@ def test_diff_and_restore_law(spark):
     assert multiset(applied.select(*target.columns).collect()) == multiset(target.collect())
 
 
+def test_states_side_by_side_by_hand(spark):
+    d = dt.date(2024, 1, 9)
+    log = [("A", 1, 1.0, "upsert"), ("A", 3, 3.0, "upsert"), ("B", 1, 1.0, "upsert"), ("B", 2, None, "delete"),
+           ("C", 2, NAN, "upsert"), ("D", 2, 2.0, "upsert"), ("D", 3, None, "delete"), ("E", 9, 9.0, "upsert")]
+    changes = spark.createDataFrame([(s, d, p, v, op) for s, v, p, op in log], "symbol string, trade_date date, close double, _version bigint, _op string")
+    seen = spark.createDataFrame([("tag-1", 1), ("dev", 1), ("dev", 2), ("x", 9)], "name string, version bigint")
+    both = V.side_by_side(changes, seen, {"before": "tag-1", "after": "dev", "other": "none"}, cols=["close"])
+    got = {r["symbol"]: tuple(x and repr(x["close"]) for x in (r["before"], r["after"], r["other"])) for r in both.collect()}
+    assert got == {"A": ("1.0", "1.0", None), "B": ("1.0", None, None), "C": (None, "nan", None), "D": (None, "2.0", None)}
+    assert {r["symbol"]: r["change"] for r in V.changed_keys(both, cols=["close"]).collect()} == {"B": "deleted", "C": "inserted", "D": "inserted"}
+
+
+def test_diffs_and_merges_scan_the_log_once(spark, sf001):
+    for query in (versions.snapshot_diff, versions.merge_changes, versions.merge_conflicts):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "FullOuter" not in plan
+
+
+def test_promotion_reports_its_conflicts(spark, sf001):
+    lake = Lake(spark, sf001)
+    store = versions.staged_store(lake, "promotion")
+    before = V.resolve_ref(lake.refs, "main")
+    result = versions.promote(lake, store)
+    assert multiset(result.conflicts.collect()) == multiset(versions.merge_conflicts(spark, sf001).collect())
+    assert V.resolve_ref(store.refs(), "main") == (result.version or before)
+
+
 def test_merging_an_unchanged_branch_changes_nothing(spark):
     base, ours = _states(spark)
     three = V.three_way(base, ours, base)
