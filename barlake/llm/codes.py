@@ -14,10 +14,14 @@ length of each level, and for each level its chunks, bitmap and mark counts.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,39 +36,53 @@ MARKER = int.from_bytes(b"dac-ids1", "little")
 RANK_STEP = 512
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
+#: Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and number the others from 256 on.
+_HIDDEN = [b for b in range(256) if b == 32 or not chr(b).isprintable()]
+BYTE_SIGNS = "".join(chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256))
+#: Latin letters, then punctuation: each of the two is encoded by itself. An apostrophe could begin an ending such as 's.
+SIMPLE_WORD = re.compile(r"\n?[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*").fullmatch
+PUNCTUATION = re.compile(r"[!-/:-@\[-`{-~]+")
 
+
+@lru_cache(maxsize=1)  # one for each worker process, which keeps its words from task to task
 def byte_bpe_encoder(path: str) -> WordEncoder:
     """An encoder for a byte-level BPE file of the tokenizers library, without special tokens."""
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
     tokenizer = Tokenizer.from_file(path)
+    cut = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(cut, ByteLevel) or cut.add_prefix_space or not cut.use_regex:
+        raise ValueError(f"{path} does not cut plain byte-level words")
+    ready_cut = Tokenizer(tokenizer.model)
+    ready_cut.pre_tokenizer = CharDelimiterSplit(" ")
+    begins_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    begins_word[[i for piece, i in tokenizer.get_vocab().items() if piece[0] in (BYTE_SIGNS[32], BYTE_SIGNS[10])]] = True
+    signs = " " + BYTE_SIGNS[1:]  # a zero byte ends a stretch that is encoded by itself
 
     def encode(texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    line_break = np.frombuffer(encode(["\n"])[0], "<u4")
-
-    def several(words: list[str], joined: str) -> list[bytes]:
-        """Words in one call: no token spans a line break, so line breaks tell them apart."""
-        ids = np.frombuffer(encode([joined])[0], "<u4")
-        ends = np.flatnonzero(ids == line_break[0]).tolist() + [len(ids)]
-        return [ids[a + 1 : b].tobytes() for a, b in zip(ends, ends[1:])]
+    def encode_simple(words: list[str]) -> list[bytes]:
+        """Many words in one call. Only their first pieces begin with a space or line break, which tells them apart."""
+        joined = "\0".join([w if w[0] == "\n" else " " + w for w in words]).replace("\n", "\n\0")
+        written = charmap_decode(PUNCTUATION.sub("\0\\g<0>", joined).encode(), "strict", signs)[0]
+        ids = np.array(ready_cut.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
+        packed = ids.tobytes()
+        ends = [*(np.flatnonzero(begins_word[ids]) * 4).tolist(), len(packed)]
+        return [packed[a:b] for a, b in pairwise(ends)]
 
     def encode_words(words: list[str]) -> list[bytes]:
+        simple = [w for w in words if SIMPLE_WORD(w)]
         found: dict[str, bytes] = {}
-        after_break = [w for w in words if w[0] == "\n"]
-        after_space = [w for w in words if w[0] not in "\n" + FIRST]
-        for i in range(0, len(after_break), 200):
-            some = after_break[i : i + 200]
-            found.update(zip(some, (line_break.tobytes() + x for x in several(some, "".join(some)))))
-        for i in range(0, len(after_space), 200):
-            some = after_space[i : i + 200]
-            found.update(zip(some, several(some, "\n " + "\n ".join(some))))
-        first = [w for w in words if w[0] == FIRST]
-        found.update(zip(first, encode([w[1:] for w in first])))
+        for i in range(0, len(simple), 250):
+            some = simple[i : i + 250]
+            found.update(zip(some, encode_simple(some), strict=True))
+        others = [w for w in words if w not in found]
+        found.update(zip(others, encode([w[1:] if w[0] == FIRST else w if w[0] == "\n" else " " + w for w in others])))
         return [found[w] for w in words]
 
     return WordEncoder(encode, encode_words, first_word=True)

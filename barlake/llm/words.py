@@ -69,8 +69,9 @@ class WordEncoder:
         yield from self._some(held)
 
     def _some(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [(self.first + text).replace("\n", " \n").split(" ") if text else [] for text in texts]
-        self._learn(set(chain.from_iterable(cut)))
+        # A text that holds FIRST itself has no words here, and is encoded whole like those with odd words.
+        cut = [None if FIRST in text else (self.first + text).replace("\n", " \n").split(" ") if text else [] for text in texts]
+        self._learn(set(chain.from_iterable(filter(None, cut))))
         get = self.recent.__getitem__
         for text, words in zip(texts, cut):
             try:

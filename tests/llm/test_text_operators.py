@@ -27,7 +27,7 @@ def by_id(df):
 def test_token_files_round_trip(spark, tokenizers):
     from tokenizers import Tokenizer
 
-    texts = ODD + ["the cat sat. The cat sat"] * 3
+    texts = ODD + ["the cat sat. The cat sat"] * 3 + ["it's \x02! no, 'll\nwe_do... \nÉté<|endoftext|>,x ÷a½ a÷"]
     path = scratch_path(spark, "ids")
     file = f"{tokenizers}/byte_bpe_50k.json"
     codes.write_codes(table(spark, texts), path, file, end_id=2)
