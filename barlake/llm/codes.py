@@ -85,7 +85,7 @@ def byte_bpe_encoder(path: str) -> WordEncoder:
         found.update(zip(others, encode([w[1:] if w[0] == FIRST else w if w[0] == "\n" else " " + w for w in others])))
         return [found[w] for w in words]
 
-    return WordEncoder(encode, encode_words, first_word=True)
+    return WordEncoder(encode, encode_words, first_word=True, limit=250_000)  # about 100 MB
 
 
 @dataclass
