@@ -1,25 +1,31 @@
 """Benchmark passages in documents, also with other numbers, names or units filled in.
 
 Texts are made canonical by putting a typed placeholder for every number, unit and name.
-Windows of canonical words are then joined by hash. Where enough windows of a benchmark item
-line up in a document, the words behind the placeholders are compared: a re-used question may
-fill its slots anew, but it must fill equal slots equally.
+Windows of canonical words are then joined by hash, those with little besides placeholders by
+their own words. Where windows of a benchmark item line up in a document, the passage is compared
+with the item word by word: a re-used question may fill its slots anew, but it must fill equal
+slots equally.
 
 Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8  # words in a window
-MOST_SLOTS = 3  # placeholders a window may hold; with more, too little of its wording is left
+MOST_SLOTS = 3  # placeholders in a window looked up by its form; one with more is looked up by its own words
 ENOUGH_WINDOWS = 6  # windows in line that show a leak: 13 words in a row
 ENOUGH_SHARE = 0.5  # or this share of a short item's windows
 BROADCAST_WINDOWS = 200_000  # about 8 MB; more benchmark windows than this are joined by a shuffle
 
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
+SLOT = r"[\x01-\x03]"
+#: Placeholders so close together that a window may hold more than MOST_SLOTS.
+CROWDED = rf"{SLOT}[^ ]*+(?: (?:[^ ]++ ){{0,{WINDOW - MOST_SLOTS - 1}}}{SLOT}[^ ]*+){{{MOST_SLOTS}}}"
 UNITS = (
     "mm cm m km in ft yd mi miles meters metres kilometers kilometres inches feet g kg mg lb oz grams kilograms pounds ounces "
     "ml l litres liters gallons s sec min h hr seconds minutes hours days weeks months years percent dollars euros cents usd eur "
@@ -46,12 +52,41 @@ def windows(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
 
 
-def _slots_agree(item: Column, doc: Column, form: Column, first: Column, last: Column, shift: Column) -> Column:
-    """Whether equal slots of the item are filled equally in the document, between two word positions."""
-    item, doc, form = F.split(item, " "), F.split(doc, " "), F.split(form, " ")
-    places = F.filter(F.sequence(first, last), lambda i: F.get(form, i).rlike(r"[\x01-\x03]"))
-    pairs = F.transform(places, lambda i: F.struct(F.get(item, i).alias("own"), F.get(doc, i + shift).alias("other")))
-    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["own"])))
+def _keyed_windows(rows: DataFrame, text: str, *columns: str) -> DataFrame:
+    """The columns, and a row for each window of a spaced text: its word number ``at``, its ``hash`` and whether it is ``crowded``."""
+    rows = rows.withColumn("form", canonical(F.col(text)))
+    rows = rows.withColumn("own", F.when(F.col("form").rlike(CROWDED), windows(F.lower(text))).otherwise(F.array().cast("array<string>")))
+    rows = rows.withColumn("forms", windows(F.col("form"))).select(*columns, F.posexplode(F.arrays_zip("forms", "own")).alias("at", "window"))
+    form, own = F.col("window.forms"), F.col("window.own")
+    crowded = own.isNotNull() & (F.length(F.regexp_replace(form, r"[^\x01-\x03]++", "")) > MOST_SLOTS)
+    return rows.select(*columns, "at", F.when(crowded, F.xxhash64(own)).otherwise(F.xxhash64(form)).alias("hash"), crowded.alias("crowded"))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, also where ``use`` needs it for every word."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _words(text: Column) -> Column:
+    """The words of a spaced text without the punctuation around them."""
+    return F.split(F.regexp_replace(text, r"""(?<![^ ])["'(]++|["'),;:.?!]++(?![^ ])""", ""), " ")
+
+
+def _compared(runs: DataFrame) -> DataFrame:
+    """Each run with ``n_windows``, the item's windows that the document has at that place; runs that fill equal slots differently go."""
+    skipped = F.greatest(-F.col("word"), F.lit(0))  # words of the item before the document begins
+    passage = F.array_join(F.slice(F.split("doc", " "), F.greatest("word", F.lit(0)) + 1, F.size(F.split("item", " "))), " ")
+    runs = runs.withColumn("passage", passage)
+    sides = {"own": _words(F.col("item")), "form": F.split("form", " ")}
+    runs = runs.withColumns({name: F.slice(words, skipped + 1, F.size(words)) for name, words in sides.items()})
+    runs = runs.withColumns({"other": _words(F.col("passage")), "other_form": F.split(canonical(F.col("passage")), " ")})
+    runs = runs.withColumn("words", F.arrays_zip("own", "form", "other", "other_form"))
+
+    slots = F.filter("words", lambda w: (w["form"] == w["other_form"]) & w["form"].rlike(SLOT))
+    filled = F.transform(F.array_distinct(F.transform(slots, lambda w: F.struct(w["own"], w["other"]))), lambda w: w["own"])
+    same = F.array_join(F.transform("words", lambda w: F.when(w["form"] == w["other_form"], "1").otherwise("0")), "")
+    runs = runs.where(_bound(filled, lambda f: F.size(f) == F.size(F.array_distinct(f))))
+    return runs.withColumn("n_windows", F.regexp_count(same, F.lit(f"1(?=1{{{WINDOW - 1}}})")))
 
 
 def find_leaks(
@@ -65,24 +100,21 @@ def find_leaks(
     Items under eight words are too short to tell a leak by. Repeated rows count once.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), spaced(F.col(item_text_col)).alias("item")).distinct()
-    items = items.withColumn("form", canonical(F.col("item"))).withColumn("windows", windows(F.col("form")))
-    known = items.select("item_id", F.size("windows").alias("item_windows"), F.posexplode("windows").alias("place", "window"))
-    known = known.where(F.length(F.regexp_replace("window", r"[^\x01-\x03]", "")) <= MOST_SLOTS)
-    known = known.select("item_id", "item_windows", "place", F.xxhash64("window").alias("hash"))
+    known = _keyed_windows(items, "item", "item_id", "item").withColumnRenamed("at", "place")
+    sizes = known.groupBy("item_id", "item").agg(F.count("*").alias("item_windows"), F.count_if(~F.col("crowded")).alias("open_windows"))
+    known = known.join(sizes, ["item_id", "item"]).select("item_id", "open_windows", "place", "hash")
     if known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
     docs = docs.select(F.col(id_col).alias("doc_id"), spaced(F.col(text_col)).alias("doc"))
-    seen = docs.select("doc_id", F.posexplode(windows(canonical(F.col("doc")))).alias("at", "window"))
-    seen = seen.select("doc_id", "at", F.xxhash64("window").alias("hash"))
+    seen = _keyed_windows(docs, "doc", "doc_id").drop("crowded")
     runs = seen.join(known, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("word"))
-    runs = runs.agg(F.count_distinct("place").alias("n_windows"), F.min("place").alias("first"), F.max("place").alias("last"), F.first("item_windows").alias("item_windows"))
-    runs = runs.where((F.col("n_windows") >= ENOUGH_WINDOWS) | (F.col("n_windows") >= F.col("item_windows") * ENOUGH_SHARE))
-    runs = runs.join(items.select("item_id", "item", "form"), "item_id").withColumn("slotted", F.col("form").rlike(r"[\x01-\x03]"))
-
-    agree = _slots_agree(F.col("item"), F.col("doc"), F.col("form"), F.col("first"), F.col("last") + WINDOW - 1, F.col("word"))
-    slotted = runs.where("slotted").join(docs, "doc_id").where(agree)
-    columns = ["doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("item_windows")).alias("share"), "word"]
-    found = runs.where("not slotted").select(columns).union(slotted.select(columns))
+    runs = runs.agg(F.count_distinct("place").alias("n_found"), F.first("open_windows").alias("open_windows"))
+    # A refilled copy shows only in the windows that are looked up by their form.
+    runs = runs.where((F.col("n_found") >= ENOUGH_WINDOWS) | (F.col("n_found") >= F.col("open_windows") * ENOUGH_SHARE))
+
+    runs = runs.join(sizes.withColumn("form", canonical(F.col("item"))).drop("open_windows"), "item_id").join(docs, "doc_id")
+    found = _compared(runs).where((F.col("n_windows") >= ENOUGH_WINDOWS) | (F.col("n_windows") >= F.col("item_windows") * ENOUGH_SHARE))
+    found = found.select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("item_windows")).alias("share"), "word")
     best = F.max_by(F.struct("n_windows", "share", "word"), F.struct("n_windows", -F.col("word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

@@ -177,6 +177,14 @@ def test_leaks_with_other_slots(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_leaks_of_items_full_of_slots(spark):
+    # Made-up questions: one has no window with few slots, the other has some.
+    dense, partly = "Sort 8 3 5 1 9 2 7 4 in ascending order", "Add 4 6 8 9 and then tell us how many of the pears are left"
+    docs = table(spark, [f"we read: {dense}. Then we left", "so " + partly.replace("8", "5") + " she said", "sort 8 3 5 and 2 7 4 in any order you like today"])
+    bench = spark.createDataFrame([(1, dense), (2, partly)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in templates.find_leaks(docs, bench).collect()} == {(0, 1), (1, 2)}
+
+
 def test_personal_data(spark):
     card = "4111 1111 1111 1111"
     texts = [f"mail a.b@c.example or +1 (555) 010-9999, from 10.0.0.255 pay {card}", "256.1.1.1 x@y 4111 1111 1111 1112", None, ""]
