@@ -4,7 +4,8 @@ Texts are made canonical by putting a typed placeholder for every number, unit a
 Windows of canonical words are then joined by hash, those with little besides placeholders by
 their own words. Where windows of a benchmark item line up in a document, the passage is compared
 with the item word by word: a re-used question may fill its slots anew, but it must fill equal
-slots equally.
+slots equally. Any capitalised word may be a name. One that only ever begins sentences may also be
+an ordinary word, so where such words differ, just these words count as different.
 
 Everything here is DataFrame functions.
 """
@@ -41,7 +42,7 @@ def spaced(text: Column) -> Column:
 def canonical(text: Column) -> Column:
     """A spaced text in lower case with placeholders, word for word."""
     text = F.regexp_replace(text, r"(?<![^ ])(?=[^ 0-9]*+[0-9])[^ ]++", NUMBER)
-    text = F.regexp_replace(text, r"(?<=[\p{L},;:\x01-\x03] )\p{Lu}\p{Ll}++(?=[ ,;:.?!]|$)", NAME)
+    text = F.regexp_replace(text, r"(?<![^ ])\p{Lu}\p{Ll}++(?=[ ,;:.?!]|$)", NAME)
     text = F.regexp_replace(text, rf"(?<=\x01 )(?:{UNITS.replace(' ', '|')})(?=[ ,;:.?!]|$)", UNIT)
     return F.lower(text)
 
@@ -72,6 +73,13 @@ def _words(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"""(?<![^ ])["'(]++|["'),;:.?!]++(?![^ ])""", ""), " ")
 
 
+def _firm(item: Column) -> Column:
+    """The words of an item that are slots for certain: numbers, units, and names that also stand inside a sentence."""
+    inside = F.regexp_replace(item, r"(?<![\p{L}0-9,;:] )(?<![^ ])\p{Lu}(?=\p{Ll})", "x")
+    marked = F.filter(F.arrays_zip(_words(item).alias("own"), F.split(canonical(inside), " ").alias("form")), lambda w: w["form"].rlike(SLOT))
+    return F.array_distinct(F.transform(marked, lambda w: w["own"]))
+
+
 def _compared(runs: DataFrame) -> DataFrame:
     """Each run with ``n_windows``, the item's windows that the document has at that place; runs that fill equal slots differently go."""
     skipped = F.greatest(-F.col("word"), F.lit(0))  # words of the item before the document begins
@@ -84,8 +92,16 @@ def _compared(runs: DataFrame) -> DataFrame:
 
     slots = F.filter("words", lambda w: (w["form"] == w["other_form"]) & w["form"].rlike(SLOT))
     filled = F.transform(F.array_distinct(F.transform(slots, lambda w: F.struct(w["own"], w["other"]))), lambda w: w["own"])
-    same = F.array_join(F.transform("words", lambda w: F.when(w["form"] == w["other_form"], "1").otherwise("0")), "")
-    runs = runs.where(_bound(filled, lambda f: F.size(f) == F.size(F.array_distinct(f))))
+    unequal = _bound(filled, lambda f: F.filter(f, lambda own: F.size(F.array_remove(f, own)) < F.size(f) - 1))
+    runs = runs.withColumn("unequal", unequal).where(~F.arrays_overlap("unequal", "firm"))
+
+    def marks(unequal: Column) -> Column:
+        def alike(w: Column) -> Column:
+            return (w["form"] == w["other_form"]) & ((w["own"] == w["other"]) | ~F.array_contains(unequal, w["own"]))
+
+        return F.transform("words", lambda w: F.when(alike(w), "1").otherwise("0"))
+
+    same = F.array_join(_bound(F.col("unequal"), marks), "")
     return runs.withColumn("n_windows", F.regexp_count(same, F.lit(f"1(?=1{{{WINDOW - 1}}})")))
 
 
@@ -113,7 +129,7 @@ def find_leaks(
     # A refilled copy shows only in the windows that are looked up by their form.
     runs = runs.where((F.col("n_found") >= ENOUGH_WINDOWS) | (F.col("n_found") >= F.col("open_windows") * ENOUGH_SHARE))
 
-    runs = runs.join(sizes.withColumn("form", canonical(F.col("item"))).drop("open_windows"), "item_id").join(docs, "doc_id")
+    runs = runs.join(sizes.withColumns({"form": canonical(F.col("item")), "firm": _firm(F.col("item"))}).drop("open_windows"), "item_id").join(docs, "doc_id")
     found = _compared(runs).where((F.col("n_windows") >= ENOUGH_WINDOWS) | (F.col("n_windows") >= F.col("item_windows") * ENOUGH_SHARE))
     found = found.select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("item_windows")).alias("share"), "word")
     best = F.max_by(F.struct("n_windows", "share", "word"), F.struct("n_windows", -F.col("word")))

@@ -185,6 +185,17 @@ def test_leaks_of_items_full_of_slots(spark):
     assert {(r["doc_id"], r["item_id"]) for r in templates.find_leaks(docs, bench).collect()} == {(0, 1), (1, 2)}
 
 
+def test_leaks_with_names_that_begin_sentences(spark):
+    # Made-up questions.
+    item = "Tom has 5 apples. Tom buys 7 more. How many apples does Tom have?"
+    prose = "The old boat lay by the river all winter. The children came to paint it in spring"
+    other = item.replace("Tom", "Anna").replace("5", "6").replace("7", "9")
+    mixed = other.replace("Anna", "Bert", 1)  # one name filled in two ways is another question
+    docs = table(spark, [other, "so: " + item, mixed, prose.replace("The", "An", 1)])
+    bench = spark.createDataFrame([(1, item), (2, prose)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in templates.find_leaks(docs, bench).collect()} == {(0, 1), (1, 1), (3, 2)}
+
+
 def test_personal_data(spark):
     card = "4111 1111 1111 1111"
     texts = [f"mail a.b@c.example or +1 (555) 010-9999, from 10.0.0.255 pay {card}", "256.1.1.1 x@y 4111 1111 1111 1112", None, ""]
