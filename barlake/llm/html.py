@@ -4,6 +4,7 @@ Markup is stripped so that each block of the page becomes one line. Text in menu
 adverts and the like weighs nothing, and link text does not count either. The weights of a
 few neighbouring lines are summed in a sliding window. Where the sum surges the main text
 begins, where it dives to nothing it ends, and every line in between is kept, however short.
+Inside an article or main element, what is set apart is left out without ending the text around it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 3  # lines summed together
 SURGE = 1  # characters in a window that begin a stretch of text
-MAIN_SHARE = 0.2  # a stretch with less than this share of the largest one's text is dropped
+MAIN_SHARE = 0.2  # a stretch with less than this share of the largest one's text is dropped, unless it is in an article or main element
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,9 +45,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SPACES = re.compile(r"\s+")
 
 
-def lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines of text, each with its weight: the characters outside links, 0 where set apart."""
-    out: list[tuple[str, int]] = []
+def lines(html: str) -> list[tuple[str, int, bool]]:
+    """The page's lines of text, each with its weight, the characters outside links, and whether an article or main element holds it.
+
+    Empty lines stand where a block outside these elements is set apart.
+    """
+    out: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -57,7 +61,7 @@ def lines(html: str) -> list[tuple[str, int]]:
         text = SPACES.sub(" ", unescape("".join(parts))).strip()
         if text:
             link = SPACES.sub(" ", unescape("".join(linked))).strip()
-            out.append((text, len(text) - len(link)))
+            out.append((text, len(text) - len(link), in_article > 0))
         parts.clear()
         linked.clear()
 
@@ -93,7 +97,8 @@ def lines(html: str) -> list[tuple[str, int]]:
             continue
         attributes = found["attributes"]
         if name in APART or name == "header" and not in_article or attributes and APART_WORDS.search(attributes):
-            out += [("", 0)] * WINDOW
+            if not in_article:
+                out += [("", 0, False)] * WINDOW
             apart, depth = name, 1
     if not apart:
         parts.append(html[at:])
@@ -104,21 +109,22 @@ def lines(html: str) -> list[tuple[str, int]]:
 def main_text(html: str | None) -> str:
     """The main text of a page, a line for each block; empty for a null page or one without text."""
     found = lines(html or "")
-    weights = [w for _, w in found] + [0] * (WINDOW - 1)
-    stretches: list[tuple[int, list[str]]] = []
-    size, kept = 0, []
-    for i, (text, weight) in enumerate(found):
+    weights = [w for _, w, _ in found] + [0] * (WINDOW - 1)
+    stretches: list[tuple[int, bool, list[str]]] = []
+    size, inside, kept = 0, False, []
+    for i, (text, weight, in_article) in enumerate(found):
         if sum(weights[i : i + WINDOW]) < SURGE:  # a dive
             if kept:
-                stretches.append((size, kept))
-            size, kept = 0, []
+                stretches.append((size, inside, kept))
+            size, inside, kept = 0, False, []
         elif text and (weight > 0 or kept):
             size += weight
+            inside |= in_article
             kept.append(text)
     if kept:
-        stretches.append((size, kept))
-    largest = max((size for size, _ in stretches), default=0)
-    return "\n".join(text for size, kept in stretches if size >= MAIN_SHARE * largest for text in kept)
+        stretches.append((size, inside, kept))
+    largest = max((size for size, _, _ in stretches), default=0)
+    return "\n".join(text for size, inside, kept in stretches if inside or size >= MAIN_SHARE * largest for text in kept)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

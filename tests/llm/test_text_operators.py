@@ -111,6 +111,8 @@ def test_main_text():
       <section id="comments"><p>I disagree.</p></section><footer>&copy;</footer>"""
     assert html.main_text(page) == "A & B\nFirst paragraph goes on.\nx.\nLast one, with a link."
     assert html.main_text(None) == html.main_text("") == html.main_text("<p></p>") == ""
+    long = "<p>A paragraph of some length.</p>" * 50
+    assert html.main_text(f"<article>{long}<div class='ad'>Buy</div><p>The end.</p></article><aside>x</aside><p>Bye</p>").endswith("length.\nThe end.")
 
 
 def plain_groups(texts):
