@@ -101,8 +101,13 @@ def features(span: str, words: int) -> list[float]:
     ]
 
 
-def _segments(text: str, words: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    cut = [(i, j) for i in range(len(words)) for j in range(i + 1, min(len(words), i + LONGEST) + 1)]
+def _cuts(n: int, first: int = 0, last: int | None = None) -> Iterator[tuple[int, int]]:
+    """The segments of ``n`` words that begin from word ``first`` to before ``last``."""
+    return ((i, j) for i in range(first, n if last is None else min(n, last)) for j in range(i + 1, min(n, i + LONGEST) + 1))
+
+
+def _segments(text: str, words: list[tuple[int, int]], first: int = 0, last: int | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    cut = list(_cuts(len(words), first, last))
     return cut, np.array([features(text[words[i][0] : words[j - 1][1]], j - i) for i, j in cut])
 
 
@@ -117,40 +122,46 @@ class SpanField:
         scores[[j - i > 1 for i, j in cut], 0] = -np.inf  # words outside stand alone
         return scores
 
-    def marginals(self, n: int, cut: list[tuple[int, int]], seen: np.ndarray) -> np.ndarray:
-        """The probability of every segment with every kind."""
-        scores = self._scores(cut, seen)
+    @staticmethod
+    def _sums(n: int, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of all cuts of the words before each place, and of those after it."""
         whole = np.logaddexp.reduce(scores, axis=1)
         before, after = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
         before[0] = after[n] = 0.0
-        for (i, j), s in zip(cut, whole):
+        for (i, j), s in zip(_cuts(n), whole):
             before[j] = np.logaddexp(before[j], before[i] + s)
-        for (i, j), s in zip(reversed(cut), whole[::-1]):
+        backwards = ((i, j) for i in range(n - 1, -1, -1) for j in range(min(n, i + LONGEST), i, -1))
+        for (i, j), s in zip(backwards, whole[::-1]):
             after[i] = np.logaddexp(after[i], after[j] + s)
+        return before, after
+
+    def marginals(self, n: int, cut: list[tuple[int, int]], seen: np.ndarray) -> np.ndarray:
+        """The probability of every segment with every kind."""
+        scores = self._scores(cut, seen)
+        before, after = self._sums(n, scores)
         i, j = np.array(cut).T
         return np.exp(scores + (before[i] + after[j] - before[n])[:, None])
 
     def spans(self, text: str) -> Iterator[Span]:
         """The entities of the best cut of each region that are certain enough."""
-        for region in regions(text):
-            for first in range(0, len(region), 200):  # a table of numbers is one long region
-                words = region[first : first + 200]
-                cut, seen = _segments(text, words)
-                scores = self._scores(cut, seen)
-                best, back = np.full(len(words) + 1, -np.inf), [(0, 0, 0)] * (len(words) + 1)
-                best[0] = 0.0
-                for k, ((i, j), kind) in enumerate(zip(cut, scores.argmax(axis=1))):
-                    if best[i] + scores[k, kind] > best[j]:
-                        best[j], back[j] = best[i] + scores[k, kind], (i, k, int(kind))
-                chances = None
-                j = len(words)
-                while j:
-                    i, k, kind = back[j]
-                    if kind:
-                        chances = self.marginals(len(words), cut, seen) if chances is None else chances
-                        if chances[k, kind] >= CERTAIN:
-                            yield words[i][0], words[j - 1][1], KINDS[kind - 1]
-                    j = i
+        for words in regions(text):
+            n = len(words)
+            # A table of numbers is one long region: its features are held for 200 words at a time, its scores for all.
+            scores = np.concatenate([self._scores(*_segments(text, words, first, first + 200)) for first in range(0, n, 200)])
+            best, back = np.full(n + 1, -np.inf), [(0, 0, 0)] * (n + 1)
+            best[0] = 0.0
+            for k, ((i, j), kind) in enumerate(zip(_cuts(n), scores.argmax(axis=1))):
+                if best[i] + scores[k, kind] > best[j]:
+                    best[j], back[j] = best[i] + scores[k, kind], (i, k, int(kind))
+            sums = None
+            j = n
+            while j:
+                i, k, kind = back[j]
+                if kind:
+                    before, after = sums = sums or self._sums(n, scores)
+                    if np.exp(scores[k, kind] + before[i] + after[j] - before[n]) >= CERTAIN:
+                        yield words[i][0], words[j - 1][1], KINDS[kind - 1]
+                j = i
 
 
 def variants(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:

@@ -216,6 +216,16 @@ def test_personal_data(spark):
     assert list(nothing.spans("1 (555) 010-1234")) == []
 
 
+def test_personal_data_in_long_lists():
+    # Made-up numbers. The weights take runs of ten to thirteen digits in three words for phone numbers.
+    field = personal.SpanField(np.zeros((len(personal.features("", 0)), len(personal.KINDS) + 1)))
+    field.weights[0, 1:] = -20.0
+    field.weights[8, 1 + personal.KINDS.index("phone")] = 40.0
+    numbers = [f"555 010 {i:04d}" for i in range(1000, 1150)]
+    text = "\n".join(numbers)
+    assert [text[a:b] for a, b, _ in sorted(field.spans(text))] == numbers
+
+
 def test_toxicity(spark):
     # Made-up texts; the word "blorp" plays the insult.
     random = np.random.default_rng(4)
