@@ -1,7 +1,8 @@
 """Licences of files: from a notice in the file itself, or else from the nearest directory above it.
 
-Passages that use the words of licence notices are compared with notice templates by the cosine
-of their TF-IDF vectors. A licence file speaks for its directory, and a file without a notice of
+Whole files and the comments at their top are compared with full licence texts and standard headers,
+by the cosine of their TF-IDF vectors. Where none is like them, passages that use the words of licence notices are
+compared with one-line notices in the same way. A licence file speaks for its directory, and a file without a notice of
 its own inherits from the nearest directory above it that has one.
 """
 
@@ -11,12 +12,15 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files as resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIKE_ENOUGH = 0.7
+WHOLE_ENOUGH = 0.8  # likeness of a whole text or header to a full template
 REACH = 8  # words between two licence words of one passage
 #: Short notices by SPDX identifier, as they stand in file headers and at the top of licence files.
 NOTICES = {
@@ -36,6 +40,23 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "Proprietary": "Copyright. All rights reserved",
 }
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public
+License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details.
+You should have received a copy of the GNU {0}General Public License along with this program. If not, see the licenses"""
+#: Standard file headers; those of one family differ only in name and version, so these decide.
+HEADERS = [
+    ("GPL-2.0", GNU_HEADER.format("", "2")), ("GPL-3.0", GNU_HEADER.format("", "3")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")), ("AGPL-3.0", GNU_HEADER.format("Affero ", "3")),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
+agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY
+KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+]
+FULL_TEXTS = ("Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0", "MIT", "MPL-2.0")
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -50,9 +71,9 @@ _FOUND_IN = Counter(term for terms in _TEMPLATES.values() for term in terms)
 _RAREST = 1 + math.log(len(_TEMPLATES) + 1)
 
 
-def _weigh(terms: Counter) -> dict[str, float]:
+def _weigh(terms: Counter, found_in: Counter = _FOUND_IN, templates: int = len(_TEMPLATES), least: float = 1.0) -> dict[str, float]:
     """A unit vector; a term of no template weighs as much as one of a single template."""
-    vector = {t: n * (1 + math.log((len(_TEMPLATES) + 1) / max(1, _FOUND_IN[t]))) for t, n in terms.items()}
+    vector = {t: n * (least + math.log((templates + 1) / max(1, found_in[t]))) for t, n in terms.items()}
     length = math.sqrt(sum(v * v for v in vector.values())) or 1.0
     return {t: v / length for t, v in vector.items()}
 
@@ -62,8 +83,54 @@ _VECTORS = {name: _weigh(terms) for name, terms in _TEMPLATES.items()}
 _CUE = re.compile(r"\b(?:licen[sc]|copyright|mozilla|cc0|public domain)")
 
 
+#: Words that every full template has at least one of.
+_WHOLE_CUE = re.compile(r"permission|redistribut|licen[sc]e", re.IGNORECASE)
+_TOP_COMMENT = re.compile(r"\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}|(?:#|//|--|;|%)[^\n]*+))++", re.DOTALL)
+#: Whose copyright it is says nothing about the licence.
+_HOLDER = re.compile(r"copyright\s*(?:\(c\)|©|[0-9]{4})[^\n]{0,80}", re.IGNORECASE)
+_BLANK_LINE = re.compile(r"\n[^\w\n]*(?=\n)")
+
+
+@cache
+def _full_templates() -> tuple[list[tuple[str, dict[str, float]]], Counter, int]:
+    """Full texts and headers as vectors, with the number of templates that hold each term."""
+    folder = resources("barlake.llm") / "license_texts"
+    texts = [(name, (folder / f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
+    full = dict(texts)
+    # These two differ from a text at hand by a clause, or by the licence's name and little else.
+    texts.append(("BSD-2-Clause", re.sub(r"(?s)\n3\. .*?(?=\nTHIS SOFTWARE)", "\n", full["BSD-3-Clause"])))
+    texts.append(("AGPL-3.0", re.sub(r"(?i)GNU General", "GNU Affero General", full["GPL-3.0"])))
+    counted = [(name, Counter(_terms(_HOLDER.sub("", text)))) for name, text in texts + HEADERS]
+    found_in = Counter(term for _, terms in counted for term in terms)
+    return [(name, _weigh(terms, found_in, len(counted), 0.0)) for name, terms in counted], found_in, len(counted)
+
+
+def whole_license(text: str) -> tuple[str, float] | None:
+    """The licence whose full text or standard header the text, or the end of its top comment, is."""
+    if not _WHOLE_CUE.search(text):
+        return None
+    templates, found_in, n = _full_templates()
+    passages = [Counter(_terms(_HOLDER.sub("", text)))]
+    top = _TOP_COMMENT.match(text)
+    if top:  # a description or copyright lines may come before the licence
+        terms: Counter = Counter()
+        for paragraph in reversed(_BLANK_LINE.split(top[0])):
+            terms = terms + Counter(_terms(_HOLDER.sub("", paragraph)))
+            passages.append(terms)
+    best = ("", 0.0)
+    for passage in passages:
+        vector = _weigh(passage, found_in, n, 0.0)  # in whole texts, common words would outweigh the rest
+        for name, template in templates:
+            best = max(best, (name, sum(v * template.get(t, 0.0) for t, v in vector.items())), key=lambda x: x[1])
+    return best if best[1] >= WHOLE_ENOUGH else None
+
+
 def notices(text: str | None) -> Iterator[tuple[str, float]]:
-    """The licences that a text's passages name, each with its likeness."""
+    """The licence that a text is or begins with, or else those that its passages name, each with its likeness."""
+    whole = whole_license(text or "")
+    if whole:
+        yield whole
+        return
     text = (text or "").lower()
     end = 0
     for cue in _CUE.finditer(text):

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from importlib.resources import files as resources
 
 import numpy as np
 import pytest
@@ -251,5 +252,32 @@ def test_licenses(spark):
     }
 
 
+def test_whole_license_texts_and_headers(spark):
+    # The copyright lines are made up.
+    def full(name):
+        return (resources("barlake.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+    header = """/* Sorts widgets.
+ *
+ * Copyright (C) 2020 Acme
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+int main() { return 0; }
+"""
+    mine = "Copyright (c) 2020 Acme. All rights reserved.\n\n"
+    rows = [("a.c", header), ("b/LICENSE", mine + full("BSD-3-Clause")), ("b/x.py", "x = 1"), ("c/LICENSE", full("MIT")), ("d/COPYING", full("GPL-2.0"))]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")))
+    assert {k: v[0] for k, v in found.items()} == {"a.c": "GPL-2.0", "b/LICENSE": "BSD-3-Clause", "b/x.py": "BSD-3-Clause", "c/LICENSE": "MIT", "d/COPYING": "GPL-2.0"}
+
+
 def test_checksums_of_written_ids():
     assert zlib.crc32(codes.tokens(codes.pack(np.array([1, 70_000])), 0, 2).tobytes()) == zlib.crc32(np.array([1, 70_000], "<u4").tobytes())
