@@ -36,8 +36,8 @@ class BinaryCodes:
         return np.packbits(vectors @ self.rotation > 0, axis=1)
 
     @classmethod
-    def learn(cls, vectors: np.ndarray, neighbours: int, bits: int = 128, coverage: float = 0.98, rounds: int = 30) -> BinaryCodes:
-        """Fit rotations to unit vectors, and a radius that holds ``coverage`` of the sample's own nearest neighbours.
+    def learn(cls, vectors: np.ndarray, neighbours: int, bits: int = 128, coverage: float = 0.98, rounds: int = 30, radius_rows: int = 400) -> BinaryCodes:
+        """Fit rotations to unit vectors, and a radius that holds ``coverage`` of the nearest neighbours of ``radius_rows`` random ones.
 
         Neighbours within a sample lie further off than those in the whole table, so the
         radius errs on the wide side.
@@ -53,9 +53,9 @@ class BinaryCodes:
             rotations.append(turn)
         codes = cls(np.concatenate(rotations, axis=1)[:, :bits], 0)
         packed = codes.encode(vectors)
-        asked = np.arange(min(len(vectors), 400))
+        asked = random.permutation(len(vectors))[:radius_rows]
         likeness = vectors[asked] @ vectors.T
-        likeness[asked, asked] = -np.inf
+        likeness[np.arange(len(asked)), asked] = -np.inf
         nearest = np.argsort(-likeness, axis=1)[:, : min(neighbours, len(vectors) - 1)]
         apart = np.bitwise_count(packed[asked][:, None] ^ packed[nearest]).sum(axis=2)
         codes.radius = int(np.quantile(apart, coverage)) if apart.size else bits

@@ -130,6 +130,13 @@ def plain_groups(texts):
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_radius_when_the_first_vectors_are_copies():
+    vectors = np.random.default_rng(5).normal(size=(2000, 16))
+    vectors[:400] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert neighbours.BinaryCodes.learn(vectors, 5, rounds=3).radius > 10
+
+
 def test_near_duplicates_against_all_pairs(spark):
     random = np.random.default_rng(2)
     words = [f"w{i}" for i in range(3000)]
