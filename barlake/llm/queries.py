@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import codes, html, jaccard, language, neighbours, personal, pieces, templates, toxicity
+from barlake.llm import archive, codes, html, jaccard, language, neighbours, personal, pieces, templates, toxicity, whitening
 from barlake.session import scratch_path
 from barlake.sources.lake import read_table
 
@@ -91,3 +91,19 @@ def toxicity_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, read_table(spark, lake_dir, "labels").where(~held_out(5, 0)))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_archive(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Write a web record for every page, read the archive back and report each page's payload and whose copy it is."""
+    path = scratch_path(spark, "page-archive")
+    archive.write_archive(read_table(spark, lake_dir, "pages"), path)
+    return archive.read_archive(spark, path).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.regexp_extract("refers_to", "page:([0-9-]+)", 1).try_cast("long").alias("refers_to"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every embedding along the 16 main components of all, each scaled to a deviation of one."""
+    white = whitening.whiten(read_table(spark, lake_dir, "embeddings"), components=16, steps=64)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
