@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.requests import parse_tickers, parse_trade_date
@@ -54,6 +54,22 @@ def request_symbols(requests: DataFrame, default_ref: str = "main") -> DataFrame
     )
 
 
+def joined_windows(requests: DataFrame, days: int = 7) -> DataFrame:
+    """The fewest date ranges that cover what all valid requests need: ``symbol, window_start, window_end, requests``.
+
+    A request needs each of its symbols for ``days`` days from its date. Ranges of a symbol that overlap or touch
+    become one; its end is excluded. Requests are first counted by symbol and date, so a symbol
+    that most of them ask for is at most one row a day.
+    """
+    needed = request_symbols(requests).groupBy("symbol", "trade_date").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("symbol").orderBy("trade_date")
+    opens = F.coalesce(F.datediff("trade_date", F.lag("trade_date").over(order)) > days, F.lit(True))
+    numbered = needed.withColumn("opens", opens.cast("int")).withColumn("window", F.sum("opens").over(order))
+    return numbered.groupBy("symbol", "window").agg(
+        F.min("trade_date").alias("window_start"), F.date_add(F.max("trade_date"), days).alias("window_end"), F.sum("n").alias("requests")
+    ).drop("window")
+
+
 def replayed_requests(requests: DataFrame) -> DataFrame:
     """Valid requests that repeat an earlier request's date and symbol set.
 

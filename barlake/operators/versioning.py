@@ -8,21 +8,21 @@ The state at a version is the newest change per key among the version and its
 ``parent_version`` ancestors, without deletes. Versions grow across branches, so a plain
 ``_version <= v`` filter would leak other branches' commits: ancestry is walked instead.
 
-Ancestry is found by doubling: each round joins the ancestors known so far with tables that
-skip one, two and four times as many parents as the round before, so a history ``d`` commits
-deep takes about ``log8(d)`` rounds for all refs together. Each round is checkpointed.
+Ancestry is found in strides: one table lists the next sixteen parents of every commit, the next
+one every sixteenth parent, then every 256th, so a history ``d`` commits deep takes about ``log16(d)``
+small tables. The ancestors of all refs then come from one join with each of them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import same_value
 from barlake.schema import BAR_KEY, MEASURE_COLUMNS
-from barlake.session import checkpoint_dir
+from barlake.session import scratch_path
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -32,37 +32,53 @@ BROADCAST_ROWS = 200_000
 
 
 def _fix(df: DataFrame) -> DataFrame:
-    """Materialize a small intermediate in the shared checkpoint folder, cutting its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a small intermediate to the shared checkpoint folder and read it back, cutting its lineage.
 
-
-def _hop(found: DataFrame, jump: DataFrame, step: int) -> DataFrame:
-    """``found`` and what lies ``step`` links further."""
-    further = found.join(jump, F.col("version") == F.col("v")).select("name", F.col("j").alias("version"), (F.col("depth") + step).alias("depth"))
-    return found.unionByName(further)
+    Its size is then known, so that it is broadcast to the joins that follow if it is small enough.
+    """
+    path = scratch_path(df.sparkSession, "history")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _next_parents(links: DataFrame) -> DataFrame:
+    """``v, path``: the up to sixteen versions that follow ``v`` when links (``v, j``) are followed."""
+    paths = links.select("v", F.array("j").alias("path"))
+    for _ in range(4):
+        further = paths.select(F.col("v").alias("last"), F.col("path").alias("more"))
+        joined = paths.join(further, F.element_at("path", -1) == F.col("last"), "left")
+        paths = joined.select("v", F.concat("path", F.coalesce("more", F.array().cast("array<bigint>"))).alias("path"))
+    return paths
+
+
+def _parent_paths(commits: DataFrame) -> list[DataFrame]:
+    """Tables of the next sixteen parents of every commit, then of every sixteenth parent, every 256th, and so on."""
+    links = commits.where(F.col("parent_version").isNotNull()).select(F.col("version").alias("v"), F.col("parent_version").alias("j"))
+    levels: list[DataFrame] = []
+    most = None
+    while True:
+        levels.append(_fix(_next_parents(links)))
+        size = levels[-1].agg(F.count("*").alias("links"), F.count_if(F.size("path") == 16).alias("full")).first()
+        most = most or size["links"]
+        # No chain is longer than there are links; one that seems to be runs in a loop.
+        if not size["full"] or 16 ** len(levels) > most:
+            return levels
+        links = levels[-1].where(F.size("path") == 16).select("v", F.element_at("path", -1).alias("j"))
 
 
-def _twice(jump: DataFrame) -> DataFrame:
-    a, b = jump.alias("a"), jump.alias("b")
-    return a.join(b, F.col("a.j") == F.col("b.v")).select(F.col("a.v").alias("v"), F.col("b.j").alias("j"))
+def _follow_parents(levels: list[DataFrame], found: DataFrame) -> DataFrame:
+    """``found`` (``name, version, depth``) with every version on the parent chains behind it, at its smallest depth."""
+    for step, level in reversed([(16**i, level) for i, level in enumerate(levels)]):
+        ahead = found.join(level, F.col("version") == F.col("v"), "left")
+        stops = F.concat(F.array("version"), F.coalesce("path", F.array().cast("array<bigint>")))
+        found = ahead.select("name", "depth", F.posexplode(stops).alias("hops", "version")).select(
+            "name", "version", (F.col("depth") + F.col("hops") * step).alias("depth")
+        )
+    return _nearest(found)
 
 
-def _follow_parents(commits: DataFrame, found: DataFrame) -> DataFrame:
-    """``found`` (``name, version, depth``) with every version on the parent chains behind it, at its smallest depth."""
-    jump = _fix(commits.where(F.col("parent_version").isNotNull()).select(F.col("version").alias("v"), F.col("parent_version").alias("j")))
-    step, known = 1, -1
-    while True:
-        rows = found.count()
-        if rows == known:  # nothing new within ``step`` links: the chains have ended, or only loop
-            return found
-        known = rows
-        second = _twice(jump)
-        fourth = _twice(second)
-        reached = _hop(_hop(_hop(found, jump, step), second, 2 * step), fourth, 4 * step)
-        found = _fix(reached.groupBy("name", "version").agg(F.min("depth").alias("depth")))
-        jump = _fix(_twice(fourth))
-        step *= 8
+def _nearest(found: DataFrame) -> DataFrame:
+    return _fix(found.groupBy("name", "version").agg(F.min("depth").alias("depth")))
 
 
 def ancestors(commits: DataFrame, starts: DataFrame, follow_merges: bool = False) -> DataFrame:
@@ -73,7 +89,8 @@ def ancestors(commits: DataFrame, starts: DataFrame, follow_merges: bool = False
     parent that has no commit row is an ancestor without ancestors of its own, and so is a
     start without one. In a damaged history whose links loop, each version appears once.
     """
-    found = _follow_parents(commits, _fix(starts.select("name", "version", F.lit(0).alias("depth")).distinct()))
+    levels = _parent_paths(commits)
+    found = _follow_parents(levels, starts.select("name", "version", F.lit(0).alias("depth")))
     if not follow_merges:
         return found
     merges = commits.where(F.col("merged_version").isNotNull()).select("version", "merged_version")
@@ -84,8 +101,7 @@ def ancestors(commits: DataFrame, starts: DataFrame, follow_merges: bool = False
         nearer = _fix(nearer.where("known is null or depth < known").select("name", "version", "depth"))
         if nearer.isEmpty():
             return found
-        both = found.unionByName(_follow_parents(commits, nearer))
-        found = _fix(both.groupBy("name", "version").agg(F.min("depth").alias("depth")))
+        found = _nearest(found.unionByName(_follow_parents(levels, nearer)))
 
 
 def ref_starts(refs: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -94,7 +110,7 @@ def ref_starts(refs: DataFrame, names: list[str] | None = None) -> DataFrame:
     return r.where(F.col("name").isin(names)) if names else r
 
 
-def _changes_at(changes: DataFrame, versions: DataFrame) -> DataFrame:
+def changes_at(changes: DataFrame, versions: DataFrame) -> DataFrame:
     """The changes of the versions in ``versions``, with its other columns.
 
     The lowest and highest version limit the change scan, which prunes a log partitioned by
@@ -118,7 +134,7 @@ def states(
     A partially aggregated ``max`` over ``(_version, payload)`` shrinks repeated keys before
     the shuffle. To compare a few states key by key, use ``side_by_side``.
     """
-    visible = _changes_at(changes, ancestors.select("name", F.col("version").alias("_version")).distinct())
+    visible = changes_at(changes, ancestors.select("name", F.col("version").alias("_version")).distinct())
     payload = [c for c in changes.columns if c not in keys]
     newest = visible.groupBy("name", *keys).agg(
         F.max(F.struct(F.col("_version"), *[F.col(c).alias(f"_p_{c}") for c in payload if c != "_version"])).alias("_n")
@@ -128,6 +144,22 @@ def states(
     return out if keep_deletes else out.where(F.col("_op") != DELETE)
 
 
+def current_for(changes: DataFrame, ancestors: DataFrame, names: list[str], keys: list[str] = BAR_KEY) -> tuple[DataFrame, list[str]]:
+    """The changes with the names for which each is the newest of its key, as bits of the returned mask columns.
+
+    Bit ``i % 64`` of mask ``i // 64`` stands for ``names[i]``. A change counts for a name that sees its version and
+    no newer one of the same key, so one scan of the log and one shuffle serve any number of names.
+    """
+    masks = [f"_current_{i}" for i in range(-(-len(names) // 64))]
+    places = changes.sparkSession.createDataFrame([(name, i // 64, i % 64) for i, name in enumerate(names)], "name string, word int, bit int")
+    seen = ancestors.select("name", "version").join(F.broadcast(places), "name").groupBy(F.col("version").alias("_version"))
+    bit = F.expr("shiftleft(1L, bit)")
+    seen = _fix(seen.agg(*[F.coalesce(F.bit_or(F.when(F.col("word") == i, bit)), F.lit(0).cast("long")).alias(m) for i, m in enumerate(masks)]))
+    newer = Window.partitionBy(*keys).orderBy(F.desc("_version")).rowsBetween(Window.unboundedPreceding, -1)
+    hidden = {m: F.col(m).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(m).over(newer), F.lit(0).cast("long")))) for m in masks}
+    return changes_at(changes, seen).withColumns(hidden), masks
+
+
 def side_by_side(
     changes: DataFrame, ancestors: DataFrame, names: dict[str, str], keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS
 ) -> DataFrame:
@@ -140,7 +172,7 @@ def side_by_side(
     seen = ancestors.where(F.col("name").isin(*names.values())).groupBy(F.col("version").alias("_version"))
     seen = _fix(seen.agg(*[F.max(F.col("name") == name).alias(f"_in_{side}") for side, name in names.items()]))
     row = F.struct("_version", *[c for c in changes.columns if c not in keys and c != "_version"])
-    newest = _changes_at(changes, seen).groupBy(*keys).agg(*[F.max(F.when(F.col(f"_in_{side}"), row)).alias(side) for side in names])
+    newest = changes_at(changes, seen).groupBy(*keys).agg(*[F.max(F.when(F.col(f"_in_{side}"), row)).alias(side) for side in names])
     sides = [
         F.when(F.col(f"{side}._op") != DELETE, F.struct(F.lit(True).alias("present"), *[F.col(f"{side}.{c}").alias(c) for c in cols])).alias(side)
         for side in names
@@ -148,9 +180,14 @@ def side_by_side(
     return newest.select(*keys, *sides).where(F.coalesce(*[F.col(f"{side}.present") for side in names]))
 
 
+def all_same(pairs: list[tuple[Column, Column]]) -> Column:
+    """Every pair equal, null equal to null and NaN to NaN."""
+    return reduce(lambda a, b: a & b, [same_value(a, b) for a, b in pairs])
+
+
 def rows_equal(left: str, right: str, cols: list[str] = MEASURE_COLUMNS) -> Column:
     """All ``cols`` equal between two struct columns, null equal to null and NaN to NaN."""
-    return reduce(lambda a, b: a & b, [same_value(F.col(f"{left}.{c}"), F.col(f"{right}.{c}")) for c in cols])
+    return all_same([(F.col(f"{left}.{c}"), F.col(f"{right}.{c}")) for c in cols])
 
 
 def packed(df: DataFrame, name: str, keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS) -> DataFrame:
@@ -283,19 +320,34 @@ def row_hash(cols: list[str], seed_a: int = 17, seed_b: int = 31) -> tuple[Colum
     return F.xxhash64(F.lit(seed_a), *parts), F.xxhash64(F.lit(seed_b), *parts)
 
 
+def _digest(rows: Column, sum_a: Column, sum_b: Column) -> Column:
+    return F.sha2(F.concat_ws(":", rows.cast("string"), sum_a.cast("string"), sum_b.cast("string")), 256)
+
+
+def _hash_sums(cols: list[str]) -> list[Column]:
+    """Row count and two exact sums of row hashes; as DECIMAL(38,0) they never overflow and do not depend on order."""
+    h1, h2 = row_hash(cols)
+    return [F.count(F.lit(1)).alias("rows"), F.sum(h1.cast("decimal(38,0)")).alias("_s1"), F.sum(h2.cast("decimal(38,0)")).alias("_s2")]
+
+
 def fingerprint(state: DataFrame, group: list[str], cols: list[str]) -> DataFrame:
-    """Order-independent content fingerprint per group: row count and two exact hash sums.
+    """Order-independent content fingerprint per group: row count and a digest of the hash sums."""
+    return state.groupBy(*group).agg(*_hash_sums(cols)).select(*group, "rows", _digest(F.col("rows"), F.col("_s1"), F.col("_s2")).alias("fingerprint"))
+
 
-    Sums are taken as DECIMAL(38,0), so they never overflow and do not depend on order.
+def ref_fingerprints(changes: DataFrame, ancestors: DataFrame, names: list[str], cols: list[str], keys: list[str] = BAR_KEY) -> DataFrame:
+    """``fingerprint`` of the states of many refs at once: ``name, rows, fingerprint``, without refs whose state is empty.
+
+    Rows are summed up once for each set of refs that share them, and the few sums are then added up for every ref.
     """
-    h1, h2 = row_hash(cols)
-    agg = state.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(h1.cast("decimal(38,0)")).alias("_s1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("_s2"),
-    )
-    fp = F.sha2(F.concat_ws(":", F.col("rows").cast("string"), F.col("_s1").cast("string"), F.col("_s2").cast("string")), 256)
-    return agg.select(*group, "rows", fp.alias("fingerprint"))
+    current, masks = current_for(changes, ancestors, names, keys)
+    sums = current.where(F.col("_op") != DELETE).groupBy(*masks).agg(*_hash_sums(cols))
+    place = F.explode(F.sequence(F.lit(0), F.lit(64 * len(masks) - 1))).alias("place")
+    shared = sums.select("*", F.array(*masks).alias("masks"), place).where("(masks[int(place div 64)] & shiftleft(1L, place % 64)) != 0")
+    places = changes.sparkSession.createDataFrame(list(enumerate(names)), "place int, name string")
+    held = shared.join(places, "place")
+    total = held.groupBy("name").agg(F.sum("rows").alias("rows"), F.sum("_s1").cast("decimal(38,0)").alias("_s1"), F.sum("_s2").cast("decimal(38,0)").alias("_s2"))
+    return total.select("name", "rows", _digest(F.col("rows"), F.col("_s1"), F.col("_s2")).alias("fingerprint"))
 
 
 def next_version(commits: DataFrame) -> int:
@@ -321,10 +373,63 @@ def version_at_time(commits: DataFrame, chain: DataFrame, at) -> int:
     ``chain`` is an ancestor set (``version``) of a branch head. A time before the
     branch's first commit is an error.
     """
-    c = chain.select("version").join(commits.select("version", "committed_at"), "version")
-    hit = c.where(F.col("committed_at") <= F.lit(at)).agg(
-        F.max(F.struct("committed_at", "version")).alias("m")
-    ).first()["m"]
+    return at_time(commits, chain.select("version", F.lit(0).alias("depth")), at)[0]
+
+
+def at_time(commits: DataFrame, chain: DataFrame, at) -> tuple[int, int]:
+    """``version_at_time`` with the version's ``depth`` in the chain; what lies deeper is its own history."""
+    c = chain.select("version", "depth").join(commits.select("version", "committed_at"), "version")
+    hit = c.where(F.col("committed_at") <= F.lit(at)).agg(F.max(F.struct("committed_at", "version", "depth")).alias("m")).first()["m"]
     if hit is None:
         raise ValueError(f"no commit at or before {at}")
-    return int(hit["version"])
+    return int(hit["version"]), int(hit["depth"])
+
+
+def expired_changes(changes: DataFrame, commits: DataFrame, kept: DataFrame, keys: list[str] = BAR_KEY) -> DataFrame:
+    """The changes that no version in ``kept`` (``version``) reads any more.
+
+    A kept version whose parent is kept too reads what its parent does, but for its own changes. So
+    those of kept versions all stay, and only the first kept ones of each line of history are looked at.
+    """
+    kept = _fix(kept.select("version").distinct())
+    inside = commits.join(kept.select(F.col("version").alias("parent_version")), "parent_version", "left_semi").select("version")
+    first = kept.join(inside, "version", "left_anti").select(F.col("version").cast("string").alias("name"), "version")
+    names = [r["name"] for r in first.select("name").collect()]
+    own = kept.select(F.col("version").alias("_version"))
+    old = changes.join(own, "_version", "left_anti")
+    if not names:
+        return old.select(*changes.columns)
+    marked, masks = current_for(changes, ancestors(commits, first), names, keys)
+    needed = marked.where(reduce(lambda a, b: a | b, [F.col(m) != 0 for m in masks])).select(*keys, "_version")
+    return old.join(needed, [*keys, "_version"], "left_anti").select(*changes.columns)
+
+
+def origins(state: DataFrame, changes: DataFrame, commits: DataFrame, keys: list[str] = BAR_KEY, cols: list[str] = MEASURE_COLUMNS) -> DataFrame:
+    """For each row of a state (with its ``_version``), the version that first brought its values: ``main_version, origin_version``.
+
+    A row that a merge brought is followed to the newest change of its key in the merged history, if that is
+    an upsert with the same values, and on from there through earlier merges. Only rows that still stand
+    at a merge are looked up again.
+    """
+    merges = commits.where(F.col("merged_version").isNotNull()).select("version", "merged_version")
+    behind = ancestors(commits, merges.select(F.col("version").cast("string").alias("name"), F.col("merged_version").alias("version")))
+    behind = behind.select(F.col("name").cast("long").alias("_at"), F.col("version").alias("_version"))
+    values = F.struct(*cols)
+    rows = state.select(*keys, F.col("_version").alias("main_version"), F.col("_version").alias("_at"), values.alias("_row"))
+    at_merge = merges.select(F.col("version").alias("_at"))
+    done = rows.join(at_merge, "_at", "left_anti")
+    settled = [done]
+    waiting = _fix(rows.join(at_merge, "_at", "left_semi"))
+    log = changes.select(*keys, "_version", "_op", values.alias("_values"))
+    while not waiting.isEmpty():
+        earlier = waiting.select(*keys, "_at").join(log, keys).where(F.col("_version") < F.col("_at")).join(behind, ["_at", "_version"])
+        newest = earlier.groupBy(*keys).agg(F.max(F.struct("_version", "_op", "_values")).alias("_from"))
+        same = (F.col("_from._op") == UPSERT) & all_same([(F.col(f"_from._values.{c}"), F.col(f"_row.{c}")) for c in cols])
+        moved = _fix(waiting.join(newest, keys, "left").withColumn("_moves", F.coalesce(same, F.lit(False))).withColumn(
+            "_at", F.when(F.col("_moves"), F.col("_from._version")).otherwise(F.col("_at"))
+        ).drop("_from"))
+        still = moved.where("_moves").drop("_moves")
+        settled += [moved.where("not _moves").drop("_moves"), still.join(at_merge, "_at", "left_anti")]
+        waiting = still.join(at_merge, "_at", "left_semi")
+    whole = reduce(DataFrame.unionByName, settled)
+    return whole.select(*keys, "main_version", F.col("_at").alias("origin_version"))

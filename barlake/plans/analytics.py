@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.bars import nan_to_null
+from barlake.operators import versioning as V
 from barlake.operators.inspection import weekdays_between
 from barlake.plans.lake import Lake
 from barlake.plans.versions import ANCESTRY_SQL, STATES_SQL, _recursive, ref_state
+from barlake.schema import MEASURE_COLUMNS
 
 
 def _usable(c):
@@ -48,6 +51,48 @@ def returns(bars: DataFrame) -> DataFrame:
     )
 
 
+def weekly(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """One bar for each symbol and week, from Monday, out of the change log as seen by ``versions``.
+
+    Missing values are skipped: ``open`` is the first one of the week that there is, ``close`` and ``adj_close`` the last.
+    Changes are dealt out by symbol and week at once, which serves both finding the newest change of a day and
+    adding up the week.
+    """
+    week = F.date_sub("trade_date", F.weekday("trade_date")).alias("week_start")
+    log = V.changes_at(changes, versions).select("*", week).repartition("symbol", "week_start")
+    newest = log.groupBy("symbol", "week_start", "trade_date").agg(F.max(F.struct("_version", "_op", *MEASURE_COLUMNS)).alias("bar"))
+    days = newest.where(F.col("bar._op") != V.DELETE).select("symbol", "week_start", "trade_date", "bar.*")
+
+    def at(pick, column: str):
+        return pick(F.when(_usable(column), F.struct("trade_date", column)))[column].alias(column)
+
+    return days.groupBy("symbol", "week_start").agg(
+        F.count("*").alias("days"), at(F.min, "open"), F.max(nan_to_null("high")).alias("high"), F.min(nan_to_null("low")).alias("low"),
+        at(F.max, "close"), at(F.max, "adj_close"), F.sum("volume").alias("volume"),
+    )
+
+
+def weekly_bars(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Main's daily bars rolled up to weeks, as charts and dashboards read them."""
+    lake = Lake(spark, lake_dir)
+    chain = V.ancestors(lake.commits, V.ref_starts(lake.refs, ["main"]))
+    return weekly(lake.changes, chain.select(F.col("version").alias("_version")))
+
+
+WEEKLY_BARS_SQL = _recursive(
+    "starts AS (SELECT name, version FROM table_refs WHERE name = 'main')", ANCESTRY_SQL, STATES_SQL
+) + """,
+days AS (
+  SELECT symbol, trade_date, CAST(date_trunc('week', trade_date) AS DATE) AS week_start, volume,
+         CASE WHEN NOT isnan([open][1]) THEN open END AS open, CASE WHEN NOT isnan([high][1]) THEN high END AS high,
+         CASE WHEN NOT isnan([low][1]) THEN low END AS low, CASE WHEN NOT isnan([close][1]) THEN close END AS close,
+         CASE WHEN NOT isnan([adj_close][1]) THEN adj_close END AS adj_close
+  FROM states)
+SELECT symbol, week_start, count(*) AS days, arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, trade_date) AS close, arg_max(adj_close, trade_date) AS adj_close, CAST(sum(volume) AS BIGINT) AS volume
+FROM days GROUP BY symbol, week_start"""
+
+
 def daily_returns(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Daily returns of every symbol on branch main of the versioned bar table."""
     return returns(ref_state(Lake(spark, lake_dir), "main"))

@@ -166,10 +166,10 @@ def ingest_daily(
 ) -> IngestResult:
     """Entry point for one day and a comma-separated ticker list.
 
-    The stored table is checked first: if it has a bar of every requested symbol (with the
-    batch guard, of any), the provider is not asked. Otherwise its answers are fetched once
-    and kept in the checkpoint folder. Rejected rows go to ``quarantine`` if given. The
-    result's ``status`` is ``loaded``, ``already_loaded`` or ``no_data``.
+    That day's part of the stored table is checked first, and the provider is asked only for symbols without
+    a bar: for none if all have one (with the batch guard, if any has). Its answers are fetched once
+    and kept in the checkpoint folder. Rejected rows go to ``quarantine`` if given. The result's ``status`` is
+    ``loaded``, ``already_loaded``, ``rejected`` if no answer for the day fits the table, or ``no_data``.
 
     ``provider`` maps a requests DataFrame to answer rows (see ``barlake.sources.provider``).
     An invalid date or an empty ticker list is an error, not a silent no-op.
@@ -180,15 +180,23 @@ def ingest_daily(
         raise ValueError(f"invalid request: {problems[0]['reason']}")
     refs = [ref] if ref else MAIN_REFS
     tables.ensure_table(spark, target)
-    asked = req_ops.request_symbols(req_ops.valid_requests(request, refs)).select("symbol", "trade_date").distinct()
-    known = asked.join(tables.read(spark, target).select("symbol", "trade_date"), ["symbol", "trade_date"], "left_semi").count()
-    if known and (mode == "batch" or known == asked.count()):
-        nothing = tables.read(spark, target).where(F.lit(False))
-        return IngestResult(0, nothing, spark.createDataFrame([], REJECTED_SCHEMA), status="already_loaded")
+    asked = req_ops.valid_requests(request, refs).select("date", "symbols").first()
+    stored = tables.read(spark, target).where((F.col("trade_date") == F.lit(asked["date"])) & F.col("symbol").isin(asked["symbols"]))
+    known = {r["symbol"] for r in stored.select("symbol").distinct().collect()}
+    missing = [s for s in asked["symbols"] if s not in known]
+    if not missing or (known and mode == "batch"):
+        return IngestResult(0, stored.limit(0), spark.createDataFrame([], REJECTED_SCHEMA), status="already_loaded")
+    if known:
+        request = daily_request(spark, trade_date, ",".join(missing), ref)
     checkpoint_dir(spark)
     answers = provider(request).checkpoint()
     result = ingest(spark, request, answers, listings, target, refs=refs, mode=mode, quarantine=quarantine)
-    result.status = "loaded" if result.rows else "no_data"
+    if result.rows:
+        result.status = "loaded"
+    else:
+        valid = req_ops.valid_requests(request, refs)
+        refused = normalize.on_request_date(normalize.classify(answers, valid, listings).where(F.col("reason").isNotNull()))
+        result.status = "no_data" if refused.isEmpty() else "rejected"
     return result
 
 

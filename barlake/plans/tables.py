@@ -7,6 +7,7 @@ return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from barlake.plans.lake import Lake
 from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, REJECTED_SCHEMA
 from barlake.session import scratch_path
 from barlake.sources import tables
-from barlake.sources.lake import scan
+from barlake.sources.lake import scan, table_path
 
 # Layout with one folder per day and, inside it, one per symbol.
 SYMBOL_DAY_LAYOUT = ("trade_date", "symbol")
@@ -208,9 +209,12 @@ def partition_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def add_column(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Add a nullable ``currency`` column to the stored table; existing rows read it as null."""
-    spec = staged_table(spark, "add_column", ("trade_date",))
-    tables.append(Lake(spark, lake_dir).stored, spec)
+    """Add a nullable ``currency`` column to the stored table; existing rows read it as null.
+
+    The table's own files are named in the catalog where they lie, and only the catalog entry changes.
+    """
+    spec = tables.TableSpec(f"stored_bars_{uuid.uuid4().hex[:8]}", table_path(lake_dir, "stored_bars"), partition_by=())
+    tables.ensure_table(spark, spec)
     tables.add_column(spark, spec, "currency", "STRING")
     return tables.read(spark, spec)
 

@@ -99,7 +99,9 @@ TRAVEL_TIME = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=UTC)
 def time_travel_timestamp(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Branch ``main`` as it stood at 2024-03-31 23:59:59 UTC."""
     lake = Lake(spark, lake_dir)
-    return version_state(lake, as_of_time(lake, "main", TRAVEL_TIME))
+    chain = V.ancestors(lake.commits, V.ref_starts(lake.refs, ["main"]))
+    _, depth = V.at_time(lake.commits, chain, TRAVEL_TIME)
+    return V.states(lake.changes, chain.where(F.col("depth") >= depth)).select(*BAR_COLUMNS)
 
 
 def _at_time_sql(ts: str) -> str:
@@ -155,11 +157,9 @@ TAG_REF_SQL = _recursive(
 def dataset_fingerprint(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Row count and content fingerprint of every branch and tag's state."""
     lake = Lake(spark, lake_dir)
-    anc = V.ancestors(lake.commits, V.ref_starts(lake.refs))
-    st = V.states(lake.changes, anc)
-    fp = V.fingerprint(st, ["name"], BAR_COLUMNS)
     refs = lake.refs.select("name", "version")
-    return refs.join(fp, "name", "left").select(
+    prints = V.ref_fingerprints(lake.changes, V.ancestors(lake.commits, refs), [r["name"] for r in refs.collect()], BAR_COLUMNS)
+    return refs.join(prints, "name", "left").select(
         "name", "version", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.col("fingerprint"), F.sha2(F.lit("0::"), 256)).alias("fingerprint"),
     )

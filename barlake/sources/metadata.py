@@ -93,8 +93,10 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 def documents(files: DataFrame) -> DataFrame:
     """Parse ``path, body`` rows into ``path, doc``, keeping only bodies that are one JSON object and nothing else."""
     named = files.where(F.col("path").endswith(METADATA_SUFFIX))
-    # The parser stops after the first value; as an array element, the whole text has to parse.
-    whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    # The parser stops after the first value. Followed by a digest of the text in an array, the whole
+    # text has to be one value for the digest to come second.
+    mark = F.md5(F.col("body").cast("binary"))
+    whole = F.get_json_object(F.concat(F.lit("["), "body", F.lit(', "'), mark, F.lit('"]')), "$[1]") == mark
     is_object = F.json_object_keys("body").isNotNull() & whole
     parsed = named.where(is_object).select("path", F.from_json("body", DOCUMENT, {"mode": "PERMISSIVE"}).alias("doc"))
     return parsed.where(F.col("doc").isNotNull())

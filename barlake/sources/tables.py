@@ -44,7 +44,7 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_table(spark: SparkSession, spec: TableSpec) -> None:
+def ensure_table(spark: SparkSession, spec: TableSpec, registered: bool = False) -> None:
     """Create the database and the partitioned table if they do not exist; else do nothing."""
     if "." in spec.name:
         # A new database lives next to the table's files, not in the working directory.
@@ -57,15 +57,43 @@ def ensure_table(spark: SparkSession, spec: TableSpec) -> None:
     partitioned = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in spec.partition_by)})" if spec.partition_by else ""
     # Partitions are found from the table's folder rather than registered one by one in
     # the catalog: appends then add no catalog work per partition, and a compaction can
-    # switch the whole table to a new folder in one step.
-    key = "spark.sql.hive.manageFilesourcePartitions"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    # switch the whole table to a new folder in one step. ``register_partitions`` does register them.
+    path = _hadoop_path(spark, spec.path)
+    new = not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", str(registered).lower()):
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quote(spec.name)} ({cols}) USING {spec.fmt} {partitioned} "
             f"LOCATION {_literal(spec.path)} TBLPROPERTIES ({prop_sql})"
         )
+    if new:
+        _made_here.add(spec.path)
+
+
+def register_partitions(spark: SparkSession, spec: TableSpec) -> None:
+    """Attach an existing folder of partitioned files to the catalog, with every partition in it.
+
+    Reading one partition then lists that folder alone. No file is moved or written. A rerun adds the partitions
+    that have arrived since, and changes nothing else.
+    """
+    ensure_table(spark, spec, registered=True)
+    spark.catalog.recoverPartitions(spec.name)
+
+
+#: Folders that this process made for tables, the only ones it may remove again.
+_made_here: set[str] = set()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str):
+    """A session setting that holds within the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
     finally:
         if before is None:
             spark.conf.unset(key)
@@ -137,18 +165,11 @@ def _parallel_small_writes(spark: SparkSession):
     partition size into one task, which then creates every partition's file in turn.
     A session that sets the minimum itself is left alone.
     """
-    current = spark.conf.get(MIN_PARTITION_SIZE, None)
-    if current not in (None, "1MB"):
+    if spark.conf.get(MIN_PARTITION_SIZE, None) not in (None, "1MB"):
         yield
         return
-    spark.conf.set(MIN_PARTITION_SIZE, "64k")
-    try:
+    with _setting(spark, MIN_PARTITION_SIZE, "64k"):
         yield
-    finally:
-        if current is None:
-            spark.conf.unset(MIN_PARTITION_SIZE)
-        else:
-            spark.conf.set(MIN_PARTITION_SIZE, current)
 
 
 def _type_of(spark: SparkSession, name: str, column: str) -> T.DataType:
@@ -174,7 +195,7 @@ def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
     The compacted copy is written to a new folder next to the old one; only then is the
     catalog entry switched to it, so readers never see old and new files together. If rows
     arrived meanwhile, the switch is not made and an error raised. The
-    old files are left for the caller to remove once no reader uses them.
+    old files stay for readers that still use them, until ``remove_replaced`` or the caller deletes them.
     """
     rows = read(spark, spec)
     before = sorted(rows.inputFiles())
@@ -190,9 +211,26 @@ def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
         raise RuntimeError(f"{spec.name} changed while it was compacted; it stays as it is")
     spark.sql(f"ALTER TABLE {_quote(spec.name)} SET LOCATION {_literal(new_path)}")
     spark.catalog.refreshTable(spec.name)
+    _made_here.add(new_path)
     return TableSpec(spec.name, new_path, spec.schema, spec.partition_by, spec.fmt, spec.properties)
 
 
+def remove_replaced(spark: SparkSession, old: TableSpec) -> None:
+    """Delete the files of a table as it was before a compaction, once no reader uses them.
+
+    Refused while the table is still read from there, and for a folder that this process did not make.
+    """
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(old.name)}").where("col_name = 'Location'").first()["data_type"]
+    path = _hadoop_path(spark, old.path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.makeQualified(_hadoop_path(spark, described)).equals(files.makeQualified(path)):
+        raise ValueError(f"{old.name} is still read from {old.path}")
+    if old.path not in _made_here:
+        raise ValueError(f"{old.path} was not made here; delete it yourself")
+    files.delete(path, True)
+    _made_here.discard(old.path)
+
+
 def local_dir(path: str) -> str:
     """A ``file:`` URI as a plain local path."""
     return path[len("file:") :] if path.startswith("file:") else path

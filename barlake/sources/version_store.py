@@ -7,6 +7,9 @@ nothing visible; the next version number is taken above both the commits and the
 changes, so orphaned changes of a failed commit are never adopted. Refs are an
 append-only log whose newest row per name wins, so moving a ref rewrites nothing.
 
+History can be expired: the change log is then written anew without what no kept version reads,
+the ref log names the new one, and versions that were not kept can no longer be read.
+
 An older part of the table (for example a change log written elsewhere) can be given as
 read-only base DataFrames; the store then reads base and own rows together.
 """
@@ -21,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.operators import versioning as V
-from barlake.schema import CHANGES_SCHEMA, COMMITS_SCHEMA
+from barlake.schema import BAR_COLUMNS, BAR_KEY, CHANGES_SCHEMA, COMMITS_SCHEMA
+from barlake.session import scratch_path
 from barlake.sources import tables
 
+CHANGE_LOG = "change log"  # the kind of ref-log rows that name the current change log
+RETIRED_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 REF_LOG_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -47,27 +53,39 @@ class VersionStore:
         base_refs: DataFrame | None = None,
     ):
         self.spark = spark
-        self.changes_spec = tables.TableSpec(f"{name}_changes", os.path.join(root, "changes"), CHANGES_SCHEMA, ("_version",))
+        self.root, self.name = root, name
         self.commits_spec = tables.TableSpec(f"{name}_commits", os.path.join(root, "commits"), COMMITS_SCHEMA, ())
         self.refs_spec = tables.TableSpec(f"{name}_refs", os.path.join(root, "refs"), REF_LOG_SCHEMA, ())
-        for spec in (self.changes_spec, self.commits_spec, self.refs_spec):
+        self.retired_spec = tables.TableSpec(f"{name}_retired", os.path.join(root, "retired"), RETIRED_SCHEMA, ())
+        for spec in (self.commits_spec, self.refs_spec, self.retired_spec):
             tables.ensure_table(spark, spec)
+        rewritten = tables.read(spark, self.refs_spec).where(F.col("kind") == CHANGE_LOG).agg(F.max("version")).first()[0]
+        self.changes_spec = self._change_log(rewritten or 0)
         self.base_changes = base_changes
         self.base_commits = base_commits
         self.base_refs = base_refs
 
+    def _change_log(self, number: int) -> tables.TableSpec:
+        """The change log as it was first written (0), or after a number of rewrites."""
+        end = f"_{number}" if number else ""
+        spec = tables.TableSpec(f"{self.name}_changes{end}", os.path.join(self.root, f"changes{end}"), CHANGES_SCHEMA, ("_version",))
+        tables.ensure_table(self.spark, spec)
+        self.rewrites = number
+        return spec
+
     def _with_base(self, base: DataFrame | None, own: DataFrame) -> DataFrame:
         return own if base is None else base.select(*own.columns).unionByName(own)
 
     def changes(self) -> DataFrame:
-        return self._with_base(self.base_changes, tables.read(self.spark, self.changes_spec))
+        """The whole change log; a rewritten one holds the older part as well."""
+        return self._with_base(None if self.rewrites else self.base_changes, tables.read(self.spark, self.changes_spec))
 
     def commits(self) -> DataFrame:
         return self._with_base(self.base_commits, tables.read(self.spark, self.commits_spec))
 
     def refs(self) -> DataFrame:
         """Current refs: the newest log row per name."""
-        log = tables.read(self.spark, self.refs_spec)
+        log = tables.read(self.spark, self.refs_spec).where(F.col("kind") != CHANGE_LOG)
         if self.base_refs is not None:
             log = self.base_refs.select("name", "kind", "version", F.lit(-1).cast("bigint").alias("set_by")).unionByName(log)
         newest = log.groupBy("name").agg(F.max(F.struct("set_by", "kind", "version")).alias("r"))
@@ -127,3 +145,49 @@ class VersionStore:
         """The changes written by one commit (a single ``_version`` partition)."""
         own = tables.read(self.spark, self.changes_spec)
         return own.where(F.col("_version") == F.lit(version))
+
+    def state(self, ref: str | int) -> DataFrame:
+        """The table as a branch, a tag or a version has it. An unknown or expired version is an error."""
+        version = ref if isinstance(ref, int) else V.resolve_ref(self.refs(), ref)
+        if self.commits().where(F.col("version") == version).isEmpty():
+            raise ValueError(f"no commit {version}")
+        if not tables.read(self.spark, self.retired_spec).where(F.col("version") == version).isEmpty():
+            raise ValueError(f"version {version} has expired")
+        start = self.spark.createDataFrame([("state", version)], "name string, version bigint")
+        return V.states(self.changes(), V.ancestors(self.commits(), start)).select(*BAR_COLUMNS)
+
+    def expire(self, kept: DataFrame) -> DataFrame:
+        """Remove the changes that no version in ``kept`` (``version``) reads; returns them.
+
+        Every kept version reads the same rows as before. The others can no longer be read, but their commits stay
+        in the history. The remaining changes are written to a new log before the store turns to it; the old one is
+        left for the caller to delete once no reader uses it. A rerun finds nothing to remove.
+        """
+        known = tables.read(self.spark, self.retired_spec)
+        path = scratch_path(self.spark, "expired")
+        V.expired_changes(self.changes(), self.commits(), kept).write.parquet(path)
+        removed = self.spark.read.schema(self.changes().schema).parquet(path)
+        if not removed.isEmpty():
+            key = [*BAR_KEY, "_version"]
+            left = self.changes().join(removed.select(*key), key, "left_anti")
+            number = self.rewrites + 1
+            spec = tables.TableSpec(f"{self.name}_changes_{number}", os.path.join(self.root, f"changes_{number}"), CHANGES_SCHEMA, ("_version",))
+            tables.ensure_table(self.spark, spec)
+            tables.append(left, spec)
+        tables.append(self.commits().select("version").join(kept, "version", "left_anti").join(known, "version", "left_anti"), self.retired_spec)
+        if not removed.isEmpty():
+            self._log_ref("", CHANGE_LOG, number, self.next_version() - 1)
+            self.changes_spec = self._change_log(number)
+        return removed
+
+    def log(self) -> DataFrame:
+        """Commits and refs in one table: for each commit its branch as ``name`` and the changes it wrote, for each ref its kind."""
+        counts = self.changes().groupBy(F.col("_version").alias("version")).agg(
+            F.count_if(F.col("_op") == V.UPSERT).alias("upserts"), F.count_if(F.col("_op") == V.DELETE).alias("deletes")
+        )
+        commits = self.commits().join(counts, "version", "left").select(
+            F.lit("commit").alias("entry"), "version", F.col("branch").alias("name"), F.lit(None).cast("string").alias("kind"), "parent_version",
+            "merged_version", "committed_at", "message", F.coalesce("upserts", F.lit(0)).alias("upserts"), F.coalesce("deletes", F.lit(0)).alias("deletes"),
+        )
+        refs = self.refs().select(F.lit("ref").alias("entry"), "version", "name", "kind")
+        return commits.unionByName(refs, allowMissingColumns=True)

@@ -1,25 +1,28 @@
 """Incremental ingest: provider answers loaded as they arrive, with Structured Streaming.
 
-Answers are read as a file stream with a declared schema. Each micro-batch is normalized
-like a daily ingest, reduced to the first arrival per key (earliest ``fetched_at``, then
-request id) and anti-joined against the table as it stands, then appended. Because the
-guard reads the target afresh in every micro-batch, a replayed batch, a restart from the
-checkpoint or a restart without it adds no key twice. The table is the state, so no
-watermark is needed and late rows are still loaded.
+Answers are read as a file stream with a declared schema. Each micro-batch is normalized like a
+daily ingest and appends the first arrival of each key in it (earliest ``fetched_at``, then
+request id) to a table of arrivals. Once all available answers are processed, the first arrival of every key
+that the stored table lacks is appended to it. The result is thus the same however the
+answers fall into files and micro-batches. A replayed batch only repeats arrivals, and stored keys are looked up
+afresh, so a restart with or without the checkpoint adds no key twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators import normalize
 from barlake.operators import requests as req_ops
 from barlake.operators.normalize import first_per_key
-from barlake.schema import BAR_COLUMNS, BAR_KEY, RESPONSES_SCHEMA
+from barlake.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, RESPONSES_SCHEMA
 from barlake.sources import tables
 
 MAIN_REFS = ["main", None]
+ARRIVAL_ORDER = ["fetched_at", "request_id"]
+ARRIVALS_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField("fetched_at", T.TimestampType()), T.StructField("request_id", T.LongType())])
 
 
 def answer_stream(
@@ -32,40 +35,46 @@ def answer_stream(
     return reader.parquet(folder)
 
 
+def arrivals_table(target: tables.TableSpec) -> tables.TableSpec:
+    """Where the arrivals for a table are kept: next to it."""
+    return tables.TableSpec(f"{target.name}_arrivals", f"{target.path.rstrip('/')}_arrivals", ARRIVALS_SCHEMA, ())
+
+
 def first_arrivals(answers: DataFrame, requests: DataFrame, listings: DataFrame, refs=MAIN_REFS) -> DataFrame:
-    """Conforming bars on their request's date, one per key from the first arrival."""
+    """Conforming bars on their request's date, one per key from the first arrival, with that arrival."""
     valid = req_ops.valid_requests(requests, refs)
     bars = normalize.on_request_date(normalize.conforming_bars(answers, valid, listings))
-    bars = bars.select("fetched_at", "request_id", *BAR_COLUMNS)
-    return first_per_key(bars, BAR_KEY, ["fetched_at", "request_id"]).select(*BAR_COLUMNS)
+    return first_per_key(bars.select(*ARRIVAL_ORDER, *BAR_COLUMNS), BAR_KEY, ARRIVAL_ORDER).select(*ARRIVALS_SCHEMA.names)
+
 
+def stage_arrivals(answers: DataFrame, requests: DataFrame, listings: DataFrame, arrivals: tables.TableSpec, checkpoint: str, refs=MAIN_REFS) -> StreamingQuery:
+    """Start writing the first arrivals of every micro-batch to ``arrivals``; stops once all available answers are processed."""
+    tables.ensure_table(answers.sparkSession, arrivals)
+
+    def load(batch: DataFrame, epoch_id: int) -> None:
+        tables.append(first_arrivals(batch, requests, listings, refs), arrivals)
 
-def ingest_stream(
-    answers: DataFrame,
-    requests: DataFrame,
-    listings: DataFrame,
-    target: tables.TableSpec,
-    checkpoint: str,
-    refs=MAIN_REFS,
+    writer = answers.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return writer.queryName(f"ingest_{arrivals.name.replace('.', '_')}").start()
+
+
+def ingest_available(
+    answers: DataFrame, requests: DataFrame, listings: DataFrame, target: tables.TableSpec, checkpoint: str, refs=MAIN_REFS,
     also_stored: DataFrame | None = None,
-    available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the incremental load into ``target``; returns the running query.
+    """Load everything that has arrived into ``target``, then stop; returns the finished query.
 
     ``also_stored`` holds rows that count as already stored besides the target's own
-    (for a table whose older part lives elsewhere). ``available_now`` processes all
-    available answers in micro-batches, then stops.
+    (for a table whose older part lives elsewhere).
     """
     spark = answers.sparkSession
     tables.ensure_table(spark, target)
-
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        stored = tables.read(spark, target).select(*BAR_KEY)
-        if also_stored is not None:
-            stored = stored.unionByName(also_stored.select(*BAR_KEY))
-        new = first_arrivals(batch, requests, listings, refs).join(stored, BAR_KEY, "left_anti")
-        tables.append(new, target)
-
-    writer = answers.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName(f"ingest_{target.name.replace('.', '_')}").start()
+    arrivals = arrivals_table(target)
+    query = stage_arrivals(answers, requests, listings, arrivals, checkpoint, refs)
+    query.awaitTermination()
+    stored = tables.read(spark, target).select(*BAR_KEY)
+    if also_stored is not None:
+        stored = stored.unionByName(also_stored.select(*BAR_KEY))
+    first = first_per_key(tables.read(spark, arrivals), BAR_KEY, ARRIVAL_ORDER)
+    tables.append(first.join(stored, BAR_KEY, "left_anti").select(*BAR_COLUMNS), target)
+    return query

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from barlake.plans import analytics, evolution, ingest, metadata, quotes, streams, tables, versions
+from barlake.plans import analytics, branches, evolution, ingest, metadata, quotes, schedule, streams, tables, versions
 from compare import assert_same, duckdb_lake
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (streams, "incremental_ingest"), (quotes, "rejected_bars"), (versions, "rollback_to_tag"),
     (analytics, "daily_returns"), (analytics, "listing_coverage"), (versions, "promote_branch"),
     (versions, "branch_ingest"), (analytics, "adjustment_changes"),
+    (analytics, "weekly_bars"), (schedule, "fetch_joined_windows"), (branches, "create_branch"),
     (evolution, "schema_change_check"), (ingest, "ingest_quarantine"),
 ]
 

@@ -19,7 +19,7 @@ from barlake.sources import metadata as md
 from barlake.session import scratch_path
 from barlake.sources import provider, tables
 from barlake.sources.version_store import VersionStore
-from barlake.streaming.incremental import answer_stream, ingest_stream
+from barlake.streaming.incremental import answer_stream, ingest_available
 
 NAN = float("nan")
 UTC = dt.timezone.utc
@@ -162,7 +162,7 @@ def test_service_provider_batches_symbols(spark):
     reqs = _requests(spark, [(7, dt.datetime(2024, 1, 10, tzinfo=UTC), "2024-01-09", "A,B,C,D,E", None)])
     units = provider.fetch_units(reqs, batch_size=2).collect()
     assert sorted(len(u["symbols"]) for u in units) == [1, 2, 2]
-    assert {u["window_start"] for u in units} == {"2024-01-09"} and {u["window_end"] for u in units} == {"2024-01-16"}
+    assert {(u["window_start"], u["window_end"]) for u in units} == {(dt.date(2024, 1, 9), dt.date(2024, 1, 16))}
 
     def service(symbols, start, end):
         # Made-up quotes for the test: one bar per symbol on the first day.
@@ -178,12 +178,12 @@ def test_incremental_stream_survives_restart_without_checkpoint(spark):
     answers.where("request_id = 1").write.mode("append").parquet(folder)
     spec = fresh_table(spark, "stream", ("trade_date",))
     cp1 = tempfile.mkdtemp(prefix="cp-")
-    ingest_stream(answer_stream(spark, folder), reqs, listings, spec, cp1).awaitTermination()
+    ingest_available(answer_stream(spark, folder), reqs, listings, spec, cp1)
     assert tables.read(spark, spec).count() == 2
     answers.where("request_id = 2").write.mode("append").parquet(folder)
-    ingest_stream(answer_stream(spark, folder), reqs, listings, spec, cp1).awaitTermination()
+    ingest_available(answer_stream(spark, folder), reqs, listings, spec, cp1)
     cp2 = tempfile.mkdtemp(prefix="cp-")
-    ingest_stream(answer_stream(spark, folder), reqs, listings, spec, cp2).awaitTermination()
+    ingest_available(answer_stream(spark, folder), reqs, listings, spec, cp2)
     assert sorted((r["symbol"], r["open"]) for r in tables.read(spark, spec).collect()) == [("AAA", 1.0), ("BBB", 2.0)]
 
 
@@ -414,9 +414,8 @@ def test_incremental_stream_in_several_micro_batches_matches_a_batch_ingest(spar
         ordered.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(folder)
     spec = fresh_table(spark, "stream_multi", ("trade_date",))
     cp = tempfile.mkdtemp(prefix="cp-")
-    q = ingest_stream(answer_stream(spark, folder, max_files_per_trigger=1), lake.requests, lake.listings, spec, cp,
-                      also_stored=lake.stored)
-    q.awaitTermination()
+    q = ingest_available(answer_stream(spark, folder, max_files_per_trigger=1), lake.requests, lake.listings, spec, cp,
+                         also_stored=lake.stored)
     assert len(q.recentProgress) >= 3
     from barlake.streaming.incremental import first_arrivals
 
@@ -497,8 +496,67 @@ def test_daily_run_asks_once_and_keeps_rejects(spark, tmp_path):
 
     assert run("AAA") == ("loaded", 1, 0, 1)
     assert run("AAA")[:2] == ("already_loaded", 0) and len(list(calls.iterdir())) == 1
-    assert run("BBB") == ("no_data", 0, 1, 2)  # its only bar has half a share of volume
-    assert run("BBB") == ("no_data", 0, 1, 3)  # asked again, but not set apart again
+    assert run("BBB") == ("rejected", 0, 1, 2)  # its only bar has half a share of volume
+    assert run("BBB") == ("rejected", 0, 1, 3)  # asked again, but not set apart again
+    assert run("AAA,BBB") == ("rejected", 0, 1, 4)  # only what is missing is asked for
+
+
+def test_overlapping_windows_are_fetched_once(spark, tmp_path):
+    reqs = _requests(spark, [(i, dt.datetime(2024, 2, 1, tzinfo=UTC), day, tickers, None)
+                             for i, (day, tickers) in enumerate([("2024-01-09", "A,B"), ("2024-01-12", "A"), ("2024-01-19", "a"), ("2024-01-30", "A")])])
+    folder = str(tmp_path)
+
+    def service(symbols, start, end):
+        # Made-up quotes for the test: the day of the month as price. Each call leaves a file that names what it asked for.
+        import datetime
+        import uuid
+
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as out:
+            out.write(f"{','.join(symbols)} {start} {end}")
+        days = [start + datetime.timedelta(i) for i in range((end - start).days)]
+        return [(datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc), s, *[float(d.day)] * 5, 1.0) for d in days for s in symbols]
+
+    answers = provider.service_provider(service)(reqs).select("request_id", "ticker", "open_price").collect()
+    calls = sorted(f.read_text() for f in tmp_path.iterdir())
+    assert calls == ["A 2024-01-09 2024-01-26", "A 2024-01-30 2024-02-06", "B 2024-01-09 2024-01-16"]
+    wanted = [(0, "A", 9), (0, "B", 9), (1, "A", 12), (2, "A", 19)]
+    expected = [(r, s, float(d + i)) for r, s, d in wanted for i in range(7)] + [(3, "A", float(d)) for d in (30, 31, 1, 2, 3, 4, 5)]
+    assert sorted(map(tuple, answers)) == sorted(expected)
+
+
+def test_registered_days_are_listed_one_by_one(spark):
+    path = fresh_table(spark, "registered", ("trade_date",)).path + "_files"
+    rows = [(dt.date(2024, 1, d), 1.0, 1.0, 1.0, 1.0, 1.0, 1, s) for d in (8, 9) for s in "AB"]
+    bars_df(spark, rows).write.partitionBy("trade_date").parquet(path)
+    before = {f for _, _, names in os.walk(tables.local_dir(path)) for f in names}
+    spec = tables.TableSpec("registered_" + path.rsplit("-", 1)[-1].replace("_files", ""), path)
+    tables.register_partitions(spark, spec)
+    one = tables.read(spark, spec).where("trade_date = date'2024-01-09'")
+    assert one.count() == 2 and {f for _, _, names in os.walk(tables.local_dir(path)) for f in names} == before
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in plan and all("trade_date=2024-01-09" in f for f in one.inputFiles())
+    bars_df(spark, rows[:1]).withColumn("trade_date", F.lit(dt.date(2024, 1, 10))).write.mode("append").partitionBy("trade_date").parquet(path)
+    for _ in range(2):
+        tables.register_partitions(spark, spec)
+        assert spark.sql(f"SHOW PARTITIONS {spec.name}").count() == 3 and tables.read(spark, spec).count() == 5
+
+
+def test_replaced_files_go_only_after_the_switch(spark):
+    spec = fresh_table(spark, "replaced", ("trade_date",))
+    tables.append(bars_df(spark, [(dt.date(2024, 1, 9), 1.0, 1.0, 1.0, 1.0, 1.0, 1, "A")]), spec)
+    with pytest.raises(ValueError, match="still read"):
+        tables.remove_replaced(spark, spec)
+    compacted = tables.compact(spark, spec)
+    tables.remove_replaced(spark, spec)
+    assert not os.path.exists(tables.local_dir(spec.path)) and tables.read(spark, compacted).count() == 1
+    with pytest.raises(ValueError, match="was not made here"):
+        tables.remove_replaced(spark, spec)
+
+
+def test_only_whole_json_objects_are_metadata(spark):
+    bodies = ['{"format-version": 2}', ' {"format-version": 2}\n', '{"format-version": 2}] trailing', '{"format-version": 2}, 1] x', '{"format-version": 2} {}', "[{}]", '{"a": 1', "2", ""]
+    files = spark.createDataFrame([(f"{i}.metadata.json", b) for i, b in enumerate(bodies)], "path string, body string")
+    assert sorted(r["path"][0] for r in md.documents(files).collect()) == ["0", "1"]
 
 
 def counted_service(folder):
