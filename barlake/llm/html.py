@@ -20,11 +20,12 @@ WINDOW = 3  # lines summed together
 SURGE = 1  # characters in a window that begin a stretch of text
 MAIN_SHARE = 0.2  # a stretch with less than this share of the largest one's text is dropped, unless it is in an article or main element
 
+#: Markup. A tag ends before the next "<", so that a text full of unfinished tags is read once.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|textarea|iframe|svg)\b[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:\s(?:[^'\">]|\"[^\"]*\"|'[^']*')*|/)?)>"
-    r"|<[a-z/!?][^>]*>",
+    r"|<(?P<raw>script|style|template|noscript|textarea|iframe|svg)\b[^<>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:\s(?:[^'\"<>]|\"[^\"]*\"|'[^']*')*+|/)?+)>"
+    r"|<[a-z/!?][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements inside a line; every other tag ends it.
@@ -32,36 +33,55 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that never hold main text.
-APART = frozenset("nav footer aside form menu dialog button select head".split())
-#: Words in a class, id or role that mark a block apart from the main text.
-APART_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=[\s_\"'>-]|\Z)",
+#: Elements that never hold main text: parts of the page's frame, and what may stand in the middle of a text.
+FRAME = frozenset("nav footer menu head".split())
+INSERTED = frozenset("aside form dialog button select".split())
+#: Names in a class, id or role that say the same of a block. They count as a whole name or as the end of a compound
+#: one such as "site-footer", but not in "no-sidebar" or "comments-open".
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_COMPOUND = r"(?!(?:no|with|without|has|is|show|hide|hidden)[_-])(?:[^\W_]+[_-])*(?:{})(?:[_-](?:left|right|top|bottom|area|list|box|block|section|wrapper|container|inner|\d+))*"
+FRAME_NAME = re.compile(_COMPOUND.format(r"banner|breadcrumbs?|footer|menu|nav|navbar|navigation|sidebar|toolbar"), re.IGNORECASE)
+INSERTED_NAME = re.compile(
+    _COMPOUND.format(r"ads?|advert|adverts|advertisement|advertising|cookies?|consent|newsletter|notice|popup|promo|promotion|related|share|sharing|social|sponsor|sponsored|subscribe|widget"),
     re.IGNORECASE,
 )
+COMMENT_NAME = re.compile(_COMPOUND.format("comments?|disqus"), re.IGNORECASE)
+HOLDS_TEXT = frozenset("html body main article".split())  # never set apart by their names, but for an article inside another one
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SPACES = re.compile(r"\s+")
 
 
+def set_apart(name: str, attributes: str | None, in_article: bool) -> str | None:
+    """Why a block is no main text: ``frame``, ``inserted`` or ``comments``; None if it may be."""
+    if name in FRAME or name == "header" and not in_article:
+        return "frame"
+    if name in INSERTED:
+        return "inserted"
+    if not attributes or name in HOLDS_TEXT and not (name == "article" and in_article):
+        return None
+    names = [n for values in NAMES.findall(attributes) for n in "".join(values).split()]
+    kinds = (("comments", COMMENT_NAME), ("frame", FRAME_NAME), ("inserted", INSERTED_NAME))
+    return next((kind for kind, pattern in kinds if any(map(pattern.fullmatch, names))), None)
+
+
 def lines(html: str) -> list[tuple[str, int, bool]]:
-    """The page's lines of text, each with its weight, the characters outside links, and whether an article or main element holds it.
+    """The page's lines of text, each with its weight and whether an article or main element holds it.
 
-    Empty lines stand where a block outside these elements is set apart.
+    The weight is the number of characters, in an article or main element all and elsewhere those outside links. Empty
+    lines stand around these elements and where a part of the page's frame outside them is left out.
     """
     out: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
     in_article = 0
-    apart, depth = "", 0  # the element that is being left out, and how many of its name are open
+    apart, depth, kind = "", 0, None  # the element that is being left out, how many of its name are open, and why
 
     def end_line() -> None:
         text = SPACES.sub(" ", unescape("".join(parts))).strip()
         if text:
             link = SPACES.sub(" ", unescape("".join(linked))).strip()
-            out.append((text, len(text) - len(link), in_article > 0))
+            out.append((text, len(text) if in_article else len(text) - len(link), in_article > 0))
         parts.clear()
         linked.clear()
 
@@ -78,7 +98,8 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
         if apart:
             if name == apart:
                 depth += -1 if closes else 1
-            if depth and not (name in ("article", "main") and not closes and apart not in ("article", "main")):
+            # An article inside the frame shows that an end tag is missing; in comments, each may be one.
+            if depth and not (name in ("article", "main") and not closes and kind == "frame"):
                 continue
             apart = ""
             if closes:
@@ -92,12 +113,16 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
         end_line()
         in_link = False
         if name in ("article", "main"):
-            in_article = max(0, in_article + (-1 if closes else 1))
+            before, in_article = in_article, max(0, in_article + (-1 if closes else 1))
+            if not before or not in_article:
+                out += [("", 0, False)] * WINDOW
         if closes or name in VOID:
             continue
-        attributes = found["attributes"]
-        if name in APART or name == "header" and not in_article or attributes and APART_WORDS.search(attributes):
-            if not in_article:
+        kind = set_apart(name, found["attributes"], in_article > (name == "article"))
+        if kind:
+            if name == "article":
+                in_article -= 1
+            if not in_article and kind != "inserted":
                 out += [("", 0, False)] * WINDOW
             apart, depth = name, 1
     if not apart:

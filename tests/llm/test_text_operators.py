@@ -1,6 +1,7 @@
 """The text operators on small rows that the tests build. All texts and personal data are made up."""
 
 import math
+import time
 import zlib
 from importlib.resources import files as resources
 
@@ -25,6 +26,13 @@ def by_id(df):
     return {r[0]: r[1:] for r in df.collect()}
 
 
+def test_extracted_pages_keep_their_rows(spark):
+    rows = [(1, "<p>a</p>", "x"), (1, "<p>a</p>", "x"), (None, None, None), (2, "<p>" + "long " * 200_000, "y")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = sorted(((r.page_id, len(r.text)) for r in html.extract_text(pages).collect()), key=str)
+    assert found == [(1, 1), (1, 1), (2, 999_999), (None, 0)] and html.extract_text(pages.limit(0)).count() == 0
+
+
 def test_token_files_round_trip(spark, tokenizers):
     from tokenizers import Tokenizer
 
@@ -111,6 +119,17 @@ def test_main_text():
       <aside>Ad</aside><p>Last one, with a <a href=y>link</a>.</p></main>
       <section id="comments"><p>I disagree.</p></section><footer>&copy;</footer>"""
     assert html.main_text(page) == "A & B\nFirst paragraph goes on.\nx.\nLast one, with a link."
+    for holder in ('body class="no-sidebar"', 'main class="with-sidebar"', 'article class="post comments-open"'):
+        assert html.main_text(f"<{holder}><p>Body text.</p></{holder.split()[0]}>") == "Body text."
+    links = "".join(f"<li><a href=x>{i}</a></li>" for i in range(5))
+    text = f"<article><h1><a href=x>Title</a></h1><ul>{links}</ul><p>Body text.</p><section class=comments><article class=comment>Nice!</article></section></article>"
+    assert html.main_text(text) == "Title\n0\n1\n2\n3\n4\nBody text."
+    plain = f"<div id=content><p>{'Text ' * 400}</p><div class='ad-box'>Buy</div><aside>x</aside><p>The end.</p></div><div class='site-footer'>Imprint</div>"
+    assert html.main_text(plain).endswith("Text\nThe end.")
+    for broken in ("<a ", "<script ", "<a '\"", "< ", "<!", "<a b=\"", "</"):
+        start = time.process_time()
+        html.main_text(broken * (1_000_000 // len(broken)))
+        assert time.process_time() - start < 3, broken
     assert html.main_text(None) == html.main_text("") == html.main_text("<p></p>") == ""
     long = "<p>A paragraph of some length.</p>" * 50
     assert html.main_text(f"<article>{long}<div class='ad'>Buy</div><p>The end.</p></article><aside>x</aside><p>Bye</p>").endswith("length.\nThe end.")
