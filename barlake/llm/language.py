@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.llm.batches import in_pieces
 from barlake.llm.sampling import training_sample
 
 PROFILE_SIZE = 300
@@ -131,3 +132,15 @@ def identify(docs: DataFrame, profiles: LanguageProfiles, id_col: str = "doc_id"
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_known(docs: DataFrame, profiles: LanguageProfiles, least_score: float, text_col: str = "text") -> DataFrame:
+    """The rows, whole and unchanged, whose text is in a learned language with at least a given score."""
+    place = docs.columns.index(text_col)
+
+    def choose(batches):
+        for batch in in_pieces(batches):
+            found = (profiles.predict(text) for text in batch.column(place).to_pylist())
+            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)

@@ -2,7 +2,7 @@
 
 Texts are made canonical by putting a typed placeholder for every number, unit and name.
 Windows of canonical words are then joined by hash, those with little besides placeholders by
-their own words. Where windows of a benchmark item line up in a document, the passage is compared
+their own words. Copies in other letters, small or capital, are found as well. Where windows of a benchmark item line up in a document, the passage is compared
 with the item word by word: a re-used question may fill its slots anew, but it must fill equal
 slots equally. Any capitalised word may be a name. One that only ever begins sentences may also be
 an ordinary word, so where such words differ, just these words count as different.
@@ -25,8 +25,6 @@ BROADCAST_WINDOWS = 200_000  # about 8 MB; more benchmark windows than this are
 
 NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
 SLOT = r"[\x01-\x03]"
-#: Placeholders so close together that a window may hold more than MOST_SLOTS.
-CROWDED = rf"{SLOT}[^ ]*+(?: (?:[^ ]++ ){{0,{WINDOW - MOST_SLOTS - 1}}}{SLOT}[^ ]*+){{{MOST_SLOTS}}}"
 UNITS = (
     "mm cm m km in ft yd mi miles meters metres kilometers kilometres inches feet g kg mg lb oz grams kilograms pounds ounces "
     "ml l litres liters gallons s sec min h hr seconds minutes hours days weeks months years percent dollars euros cents usd eur "
@@ -47,20 +45,50 @@ def canonical(text: Column) -> Column:
     return F.lower(text)
 
 
-def windows(text: Column) -> Column:
-    """Every run of eight words of a spaced text, one for each word that begins one."""
-    pattern = rf"(?<![^ ])(?=((?:[^ ]++ ){{{WINDOW - 1}}}[^ ]++))"
-    return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+def _joined(a: Column, b: Column) -> Column:
+    """One hash for two neighbours; its last four bits add up their placeholders."""
+    count = a.bitwiseAND(F.lit(15)) + b.bitwiseAND(F.lit(15))
+    return F.xxhash64(a, b).bitwiseAND(F.lit(-16)).bitwiseOR(count)
 
 
-def _keyed_windows(rows: DataFrame, text: str, *columns: str) -> DataFrame:
-    """The columns, and a row for each window of a spaced text: its word number ``at``, its ``hash`` and whether it is ``crowded``."""
-    rows = rows.withColumn("form", canonical(F.col(text)))
-    rows = rows.withColumn("own", F.when(F.col("form").rlike(CROWDED), windows(F.lower(text))).otherwise(F.array().cast("array<string>")))
-    rows = rows.withColumn("forms", windows(F.col("form"))).select(*columns, F.posexplode(F.arrays_zip("forms", "own")).alias("at", "window"))
-    form, own = F.col("window.forms"), F.col("window.own")
-    crowded = own.isNotNull() & (F.length(F.regexp_replace(form, r"[^\x01-\x03]++", "")) > MOST_SLOTS)
-    return rows.select(*columns, "at", F.when(crowded, F.xxhash64(own)).otherwise(F.xxhash64(form)).alias("hash"), crowded.alias("crowded"))
+def _hashed_windows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace spaced texts by the hashes of every run of eight words, each with its number of placeholders in the last four bits.
+
+    Neighbours are combined in pairs, then the pairs, then the fours, so each word is touched three times and not eight.
+    """
+    def word(w: Column) -> Column:
+        return F.xxhash64(w).bitwiseAND(F.lit(-16)).bitwiseOR(F.when(F.ascii(w) <= ord(NAME), F.lit(1)).otherwise(F.lit(0)).cast("long"))
+
+    rows = rows.withColumns({c: F.transform(F.split(c, " "), word) for c in columns})
+    for step in (1, 2, 4):
+        rows = rows.withColumns({c: F.zip_with(c, F.slice(c, F.lit(step + 1), F.size(c)), _joined) for c in columns})
+    return rows.withColumns({c: F.slice(c, F.lit(1), F.greatest(F.size(c) - (WINDOW - 1), F.lit(0))) for c in columns})
+
+
+def _crowded(form: Column) -> Column:
+    return form.bitwiseAND(F.lit(15)) > MOST_SLOTS
+
+
+def _keyed_windows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, and for each window its word number ``at`` and its ``hash``: by its form, or by its own words if it is crowded with placeholders."""
+    rows = docs.select("doc_id", canonical(F.col("doc")).alias("form"), F.lower("doc").alias("own"))
+    rows = _hashed_windows(rows, ["form", "own"])
+    chosen = F.zip_with("form", "own", lambda form, own: F.when(_crowded(form), own).otherwise(form))
+    return rows.select("doc_id", F.posexplode(chosen).alias("at", "hash"))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``item_id, item, place, crowded, hashes``: every window of an item in each way a document may have it.
+
+    Besides its form, that is the form with names left as they are, which a copy without capitals or all in capitals
+    has, and its own words, by which windows with many placeholders are looked up.
+    """
+    ways = {"form": canonical(F.col("item")), "nameless": canonical(F.lower("item")), "own": F.lower("item")}
+    rows = _hashed_windows(items.select("item_id", "item", *[text.alias(name) for name, text in ways.items()]), list(ways))
+    rows = rows.select("item_id", "item", F.posexplode(F.arrays_zip(*ways)).alias("place", "window"))
+    crowded = _crowded(F.col("window.form"))
+    first = F.when(crowded, F.col("window.own")).otherwise(F.col("window.form"))
+    return rows.select("item_id", "item", "place", crowded.alias("crowded"), F.array_distinct(F.array(first, "window.nameless", "window.own")).alias("hashes"))
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -97,7 +125,7 @@ def _compared(runs: DataFrame) -> DataFrame:
 
     def marks(unequal: Column) -> Column:
         def alike(w: Column) -> Column:
-            return (w["form"] == w["other_form"]) & ((w["own"] == w["other"]) | ~F.array_contains(unequal, w["own"]))
+            return (F.lower(w["own"]) == F.lower(w["other"])) | (w["form"] == w["other_form"]) & ~F.array_contains(unequal, w["own"])
 
         return F.transform("words", lambda w: F.when(alike(w), "1").otherwise("0"))
 
@@ -116,14 +144,14 @@ def find_leaks(
     Items under eight words are too short to tell a leak by. Repeated rows count once.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), spaced(F.col(item_text_col)).alias("item")).distinct()
-    known = _keyed_windows(items, "item", "item_id", "item").withColumnRenamed("at", "place")
+    known = _item_windows(items)
     sizes = known.groupBy("item_id", "item").agg(F.count("*").alias("item_windows"), F.count_if(~F.col("crowded")).alias("open_windows"))
-    known = known.join(sizes, ["item_id", "item"]).select("item_id", "open_windows", "place", "hash")
+    known = known.join(sizes, ["item_id", "item"]).select("item_id", "open_windows", "place", F.explode("hashes").alias("hash"))
     if known.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
     docs = docs.select(F.col(id_col).alias("doc_id"), spaced(F.col(text_col)).alias("doc"))
-    seen = _keyed_windows(docs, "doc", "doc_id").drop("crowded")
+    seen = _keyed_windows(docs)
     runs = seen.join(known, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("word"))
     runs = runs.agg(F.count_distinct("place").alias("n_found"), F.first("open_windows").alias("open_windows"))
     # A refilled copy shows only in the windows that are looked up by their form.

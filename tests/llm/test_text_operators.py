@@ -307,3 +307,10 @@ int main() { return 0; }
 
 def test_checksums_of_written_ids():
     assert zlib.crc32(codes.tokens(codes.pack(np.array([1, 70_000])), 0, 2).tobytes()) == zlib.crc32(np.array([1, 70_000], "<u4").tobytes())
+
+
+def test_benchmark_copies_in_any_letter_case(spark):
+    item = "Tom has 5 apples. Tom buys 7 more. How many apples does Tom have?"
+    texts = [item, item.lower(), item.upper(), item.title(), "so " + item.lower() + " yes", "An apple a day keeps the doctor away, says Tom, who has none at all."]
+    found = templates.find_leaks(table(spark, texts), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["share"], r["word"]) for r in found.collect()) == [(0, 1.0, 0), (1, 1.0, 0), (2, 1.0, 0), (3, 1.0, 0), (4, 1.0, 1)]
