@@ -24,21 +24,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, lake_dir: str) ->
     A text without letters goes, and so does one that shares next to no n-grams with any
     language. Without any labelled document nothing is known and nothing stays.
     """
-    found = language.identify(docs.withColumn("row", F.struct(*docs.columns)), language.learn_profiles(docs), id_col="row")
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LIKENESS)
-    return found.where(known).select("row.*")
+    return language.keep_known(docs, language.learn_profiles(docs), LEAST_LIKENESS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id all stay."""
+    """The document with the smallest id of each group of near copies; rows without an id all stay.
+
+    Of rows with the same id, the one with the first text in order stays.
+    """
     chosen = jaccard.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null")).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    kept = docs.join(chosen, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row"))
+    return kept.select("doc_id", "row.*").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = templates.find_leaks(docs, read_table(spark, lake_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item; one without an id is looked up by its text."""
+    benchmark = read_table(spark, lake_dir, "benchmark")
+    kept = docs.join(templates.find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    nameless = docs.where("doc_id is null")
+    if nameless.isEmpty():
+        return kept
+    own = F.xxhash64("text")
+    leaks = templates.find_leaks(nameless.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak")).distinct()
+    return kept.where("doc_id is not null").union(nameless.join(leaks, own == F.col("leak"), "left_anti"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
