@@ -41,11 +41,11 @@ def document_language(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every document as subword pieces and decoded again, as digests."""
+    """Every document as subword pieces and decoded again, as digests, with one of where each piece ends in the text."""
     encoded = pieces.encode_pieces(read_table(spark, lake_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), F.sha2("ends", 256).alias("ends_sha256"),
     )
 
 
