@@ -25,7 +25,7 @@ from barlake.session import checkpoint_dir
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch sie ihnen tu te toi ton ta vous votre tú usted ustedes ti su".split())
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 FAR = 50  # words; a pronoun further off does not count as near
-_OBFUSCATED = re.compile(r"(?i)[a-z][0-9@$*]+[a-z]")
+_OBFUSCATED = re.compile(r"[0-9@$*](?<=[^\W\d_].)[0-9@$*]*[^\W\d_]")  # digits and signs between two letters
 _TRIM = ".,;:!?\"'()[]{}%$*&#|"
 
 
@@ -53,12 +53,11 @@ def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
         around = words[max(0, i - FAR) : i + FAR]
         here = min(i, FAR)
         near = min([near, *(abs(k - here) for k, w in enumerate(around) if w.strip(_TRIM) in SECOND_PERSON)])
-    n, letters = len(words), sum(map(text.count, "aeioué")) + 1
-    capitals = sum(map(text.count, "AEIOUÉ"))
+    n, letters, capitals = len(words), sum(map(str.isalpha, text)), sum(map(str.isupper, text))
     weights = [w for _, w in hits]
     return [
         len(hits) / n, float(len(hits)), float(len({words[i] for i, _ in hits})), sum(weights) / n, max(weights, default=0.0), near,
-        capitals / (capitals + letters), (text.count("!") + text.count("?")) / n, len(_OBFUSCATED.findall(text)) / n if hits else 0.0, math.log(n),
+        capitals / (letters + 1), (text.count("!") + text.count("?")) / n, len(_OBFUSCATED.findall(text)) / n, math.log(n),
     ]
 
 

@@ -266,6 +266,13 @@ def test_toxicity(spark):
     assert by_id(toxicity.score_toxicity(docs.limit(3), unlearned)).popitem()[1] == (0.0,)
 
 
+def test_toxicity_counts_all_capitals_and_obfuscated_words():
+    # Made-up words, none of which is in the (empty) lexicon.
+    found = toxicity.features("BLRGH YRTS hello y0u st@rk ab 12 c3", {})
+    assert found[6] == 9 / 24 and found[8] == 2 / 8
+    assert toxicity.features("ÉTÉ été", {})[6] == 3 / 7
+
+
 def test_licenses(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "x = 1"), ("a/b/c/COPYING", "Licensed under CC BY-NC 4.0."),
