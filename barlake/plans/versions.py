@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -539,17 +538,15 @@ def promote(lake: Lake, store: VersionStore) -> Promotion:
     are reported either way.
     """
     three, _, theirs_head = three_states(lake)
-    # The three states feed the audit, the conflicts and the commit; they depend only on the
-    # change log, so a lost cached block is recomputed, never changed.
-    three.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        passed = audit(V.merged_state(three)).where(~F.col("passed")).isEmpty()
-        changes, conflicts = V.merge(three, F.lit(None))
-        conflicts = conflicts.checkpoint()
-        message = "merge dev into main"
-        version = store.commit(changes.drop("_version"), "main", message, merged_version=theirs_head) if passed else None
-    finally:
-        three.unpersist()
+    # Only what dev changed and main's own rows that fail a check matter from here on, so just these are kept.
+    fails = F.expr(" OR ".join(f"coalesce({check}, false)" for check in AUDIT_CHECKS.values()))
+    flat = three.withColumns({c: F.col(f"ours.{c}") for c in MEASURE_COLUMNS})
+    path = scratch_path(lake.spark, "promotion")
+    flat.where(~V.same_side("theirs", "base") | (V.present("ours") & fails)).select(*three.columns).write.parquet(path)
+    three = lake.spark.read.parquet(path)
+    passed = audit(V.merged_state(three)).where(~F.col("passed")).isEmpty()
+    changes, conflicts = V.merge(three, F.lit(None))
+    version = store.commit(changes.drop("_version"), "main", "merge dev into main", merged_version=theirs_head) if passed else None
     return Promotion(version, conflicts)
 
 

@@ -79,6 +79,36 @@ def register_partitions(spark: SparkSession, spec: TableSpec) -> None:
     spark.catalog.recoverPartitions(spec.name)
 
 
+def write_partitions(rows: DataFrame, spec: TableSpec) -> str:
+    """Write rows as new partition folders beside the table's others; readers see them after ``switch_partitions``."""
+    folder = f"{spec.path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    with _parallel_small_writes(rows.sparkSession):
+        rows.hint("rebalance", *spec.partition_by).write.mode("errorifexists").format(spec.fmt).partitionBy(*spec.partition_by).save(folder)
+    return folder
+
+
+def switch_partitions(spark: SparkSession, spec: TableSpec, folders: dict[object, str | None]) -> None:
+    """Point registered partitions, given by the value of their one column, to new folders; None takes one out of the table.
+
+    Each existing partition is switched in one step and no file is deleted. New ones are added together.
+    """
+    (column,) = spec.partition_by
+    table = f"ALTER TABLE {_quote(spec.name)}"
+    known = {r["partition"].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {_quote(spec.name)}").collect()}
+    added = []
+    for value, folder in folders.items():
+        partition = f"PARTITION (`{column}` = {_literal(str(value))})"
+        if str(value) not in known:
+            added += [f"{partition} LOCATION {_literal(folder)}"] if folder else []
+        elif folder:
+            spark.sql(f"{table} {partition} SET LOCATION {_literal(folder)}")
+        else:
+            spark.sql(f"{table} DROP {partition}")
+    if added:
+        spark.sql(f"{table} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(spec.name)
+
+
 #: Folders that this process made for tables, the only ones it may remove again.
 _made_here: set[str] = set()
 
@@ -101,10 +131,19 @@ def _setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+def get_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property of a table, None if it is not set."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+    return props.get(key)
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
+
+
 def declared_columns(spark: SparkSession, name: str) -> list[str]:
     """The table's columns in declared order (from its order property)."""
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
-    order = props.get(ORDER_PROPERTY)
+    order = get_property(spark, name, ORDER_PROPERTY)
     if order:
         return order.split(",")
     return spark.table(name).columns
@@ -185,8 +224,7 @@ def add_column(spark: SparkSession, spec: TableSpec, column: str, data_type: str
     if column in current:
         raise ValueError(f"column already exists: {column}")
     spark.sql(f"ALTER TABLE {_quote(spec.name)} ADD COLUMNS (`{column}` {data_type})")
-    order = ",".join([*current, column])
-    spark.sql(f"ALTER TABLE {_quote(spec.name)} SET TBLPROPERTIES ({_literal(ORDER_PROPERTY)} = {_literal(order)})")
+    set_property(spark, spec.name, ORDER_PROPERTY, ",".join([*current, column]))
 
 
 def compact(spark: SparkSession, spec: TableSpec) -> TableSpec:
