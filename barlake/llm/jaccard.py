@@ -12,7 +12,8 @@ verified on the whole sets.
 Documents with equal sets count as one node. In a group of near copies all pairs would be
 too many. Each document is therefore first compared with one other that it meets, the one
 with the most common wording, which in such a group is the text the others were made from. Only
-documents that this leaves in different components are compared pair by pair.
+documents that this leaves in different components are compared pair by pair. The links within a
+component are then counted by comparing its sets in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ PERCENT = 75
 FOLDED_LONGS = 16
 COUNTERS = 1 << 22  # shingle frequencies are counted in so many shared counters
 SLICES = 64
+TILE_SETS, TILE_SHINGLES = 1000, 1 << 20  # about so many are on either side when sets are compared all with all
+TILE_COLUMNS = 2048
 FILTER_BITS = 1 << 26  # size of the filters that spare a shuffle; at any size they only save work
 
 _random = np.random.default_rng(20)
@@ -228,6 +231,16 @@ def _postings(docs: DataFrame, levels: np.ndarray, ids: np.ndarray, wanted: np.n
     return _over_sets(docs, post, "bit long, node long, size long, rank long, strength long", ids)
 
 
+def _sets(docs: DataFrame, ids: np.ndarray) -> DataFrame:
+    """``node`` and whole set of ``shingles`` of the documents whose id is in a filter."""
+
+    def keep(sets):
+        for h in sets:
+            yield pa.RecordBatch.from_pydict({"node": [signature(h)], "shingles": [h.tobytes()]})
+
+    return _over_sets(docs, keep, "node long, shingles binary", ids).dropDuplicates(["node"])
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets reach the threshold."""
     one, other = (nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"), F.col("id").alias(f"id_{x}")) for x in "ab")
@@ -237,12 +250,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     near = near.where(apart * (100 + PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - PERCENT))
     near = near.select("a", "b", "id_a", "id_b").checkpoint()
     ids = _filter(near.select(F.explode(F.array("id_a", "id_b")).alias("id")))
-
-    def keep(sets):
-        for h in sets:
-            yield pa.RecordBatch.from_pydict({"node": [signature(h)], "shingles": [h.tobytes()]})
-
-    sets = _over_sets(docs, keep, "node long, shingles binary", ids).dropDuplicates(["node"])
+    sets = _sets(docs, ids)
     both = near.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
 
     def verify(batches):
@@ -257,13 +265,60 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(verify, "a long, b long").checkpoint()
 
 
+def linked_pairs(sets: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each set that the first mask chooses reaches the threshold with each that the second one chooses."""
+    sizes = np.array([len(h) for h in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    column = np.cumsum(np.concatenate(([False], values[1:] != values[:-1])))
+    repeated = np.bincount(column) > 1
+    owner, column = owner[repeated[column]], (np.cumsum(repeated) - 1)[column[repeated[column]]]
+    common = np.zeros((one.sum(), other.sum()))
+    for at in range(0, repeated.sum(), TILE_COLUMNS):
+        low, high = np.searchsorted(column, (at, at + TILE_COLUMNS))
+        has = np.zeros((len(sets), TILE_COLUMNS), np.float32)
+        has[owner[low:high], column[low:high] - at] = 1
+        common += has[one] @ has[other].T
+    return 100 * common >= PERCENT * (sizes[one][:, None] + sizes[other] - common)
+
+
+def _degrees(links: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``n_links``, with how many other sets each linked set reaches the threshold.
+
+    Links stay within components. Where the given links are not yet all pairs of a component, its sets are dealt
+    to parts of bounded size, and every part is compared with itself and with each other part.
+    """
+    known = links.join(roots.toDF("a", "root"), "a").groupBy("root").agg(F.count("*").alias("known"))
+    members = nodes.select("node", "size", "id").join(roots, "node")
+    groups = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")).join(known, "root")
+    parts = F.greatest(F.floor(F.col("n") / TILE_SETS), F.floor(F.col("shingles") / TILE_SHINGLES)) + 1
+    groups = groups.select("root", "n", F.expr("2 * known = n * (n - 1)").alias("complete"), parts.alias("parts"))
+    members = members.join(groups, "root").checkpoint()
+
+    rest = members.where("not complete")
+    dealt = rest.select("root", "node", F.expr("pmod(xxhash64(node), parts)").alias("part"), F.expr("explode(sequence(0, parts - 1))").alias("other"))
+    tiles = dealt.select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "part")
+
+    def count(tile: pa.Table) -> pa.Table:
+        node, part, low, high = (tile[c].to_numpy() for c in ("node", "part", "low", "high"))
+        linked = linked_pairs([np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]], part == low, part == high)
+        if low[0] == high[0]:
+            np.fill_diagonal(linked, False)
+            return pa.table({"node": node, "n_links": linked.sum(1)})
+        return pa.table({"node": np.concatenate((node[part == low], node[part == high])), "n_links": np.concatenate((linked.sum(1), linked.sum(0)))})
+
+    sets = _sets(docs, _filter(rest.select("id")))
+    counted = tiles.join(sets, "node").groupBy("root", "low", "high").applyInArrow(count, "node long, n_links long")
+    return members.where("complete").select("node", (F.col("n") - 1).alias("n_links")).union(counted.groupBy("node").agg(F.sum("n_links")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id among the documents that links connect it with, its
-    own without any. ``n_links`` counts the verified links of its set to different sets; near
-    copies are linked until they are connected, not pair by pair. Documents without words
-    link with nothing. Repeated rows stay repeated. A row without an id takes no part and has
+    own without any. ``n_links`` counts all different sets that its own set is linked with; documents
+    with equal sets count once. Documents without words link with nothing. Repeated rows stay repeated. A row without an id takes no part and has
     no component.
     """
     checkpoint_dir(docs.sparkSession)
@@ -298,7 +353,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = links.union(more)
         roots = connected_components(links)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    degree = _degrees(links, roots, nodes, docs)
     grouped = every.select("id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return grouped.join(lowest, "root", "left").join(degree, "node", "left").select(

@@ -174,6 +174,24 @@ def test_near_duplicates_against_all_pairs(spark):
     assert jaccard.near_duplicates(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("tile", [1000, 7])
+def test_every_link_of_near_copies_is_counted(spark, monkeypatch, tile):
+    monkeypatch.setattr(jaccard, "TILE_SETS", tile)
+    random = np.random.default_rng(4)
+    texts = ["", "one two", "one two", "far away from all other texts here"]
+    for n in (2, 3, 30):
+        base = [f"{n}w{i}" for i in range(130)]
+        for _ in range(n):
+            at = int(random.integers(120))
+            texts.append(" ".join(base[:at] + [f"x{len(texts)}"] + base[at + 1 + int(random.integers(9)) :]))
+    texts.append(texts[-1].upper())
+    sets = [frozenset(jaccard.shingles(t).tolist()) for t in texts]
+    linked = [{b for b in sets if a and b and a != b and 100 * len(a & b) >= 75 * len(a | b)} for a in sets]
+    found = by_id(jaccard.near_duplicates(table(spark, texts)))
+    assert {i: n for i, (_, _, n) in found.items()} == {i: len(x) for i, x in enumerate(linked)}
+    assert max(map(len, linked)) > 10
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = by_id(connected_components(spark.createDataFrame(links, "a long, b long")))
