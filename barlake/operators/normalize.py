@@ -174,9 +174,18 @@ def pivot_to_bar_map(long: DataFrame, id_cols: list[str], measures: list[str] =
     return long.groupBy(*id_cols).agg(F.map_from_entries(F.collect_list(entry)).alias("bars"))
 
 
+def distinct_answers(answers: DataFrame) -> DataFrame:
+    """Every answer row once, however often it was delivered.
+
+    Rows are dealt out by request and time before they are compared. Nearly all of them differ, so a
+    first pass over each file split would hold the whole split in memory and save nothing.
+    """
+    return answers.repartition("request_id", "bar_time").distinct()
+
+
 def label_single_symbol(answers: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each row of a single-symbol answer (null ticker) its request's one symbol."""
-    single = answers.where(F.col("ticker").isNull()).distinct()
+    single = distinct_answers(answers.where(F.col("ticker").isNull()))
     reqs = requests.select("request_id", only_symbol("symbols").alias("symbol"))
     out = single.join(reqs, "request_id").where(F.col("symbol").isNotNull())
     return out.select("request_id", "fetched_at", "bar_time", "symbol", *PROVIDER_MEASURES)

@@ -105,7 +105,7 @@ def quote_source(spark: SparkSession, lake_dir: str) -> DataFrame:
     local_day = trade_date_of("bar_time", F.coalesce(F.col("tz"), F.lit("UTC")))
     in_window = (local_day >= F.col("date")) & (local_day < F.date_add("date", 7))
     cols = ["request_id", "symbol", "bar_time", "fetched_at", *PROVIDER_MEASURES]
-    return located.where(in_window).select(*cols).distinct()
+    return normalize.distinct_answers(located.where(in_window).select(*cols))
 
 
 QUOTE_SOURCE_SQL = with_ctes(PARSED_REQUESTS_CTE) + """
@@ -125,7 +125,7 @@ def unpivot_quotes(spark: SparkSession, lake_dir: str) -> DataFrame:
     The wide answer holds one bar per ticker for each (request, bar time); it is kept as a
     map so each request carries only its own tickers. Unpivoting drops empty bars.
     """
-    rows = Lake(spark, lake_dir).responses.where(F.col("ticker").isNotNull()).distinct()
+    rows = normalize.distinct_answers(Lake(spark, lake_dir).responses.where(F.col("ticker").isNotNull()))
     wide = normalize.pivot_to_bar_map(rows, ["request_id", "bar_time"])
     return normalize.unpivot_bar_map(wide, ["request_id", "bar_time"], "bars")
 

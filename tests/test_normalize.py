@@ -213,6 +213,16 @@ def test_normalization_plan_has_no_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_answers_are_dealt_out_before_repeats_are_dropped(spark):
+    row = (1, ts(2024, 1, 9), ts(2024, 1, 8), "S1", 1.0, 1.0, NAN, 1.0, None, 5.0)
+    rows = [row, row, row[:3] + (None,) + row[4:], (2, *row[1:]), (2, *row[1:])]
+    once = normalize.distinct_answers(answers_df(spark, rows))
+    assert sorted((r["request_id"], str(r["ticker"])) for r in once.collect()) == [(1, "None"), (1, "S1"), (2, "S1")]
+    # No aggregate below the only shuffle: it would hold a whole file split.
+    above, below = normalize.distinct_answers(answers_df(spark, rows))._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "HashAggregate" in above and "Aggregate" not in below
+
+
 def test_nan_is_not_null_and_stays(spark):
     df = spark.createDataFrame([(NAN,)], "x double")
     assert math.isnan(df.first()["x"])
