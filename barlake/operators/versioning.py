@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.bars import same_value
 from barlake.schema import BAR_KEY, MEASURE_COLUMNS
-from barlake.session import scratch_path
+from barlake.session import checkpoint_dir, scratch_path
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -170,7 +170,8 @@ def side_by_side(
     so one scan of the log and one shuffle serve them all. Keys in none of the states are left out.
     """
     seen = ancestors.where(F.col("name").isin(*names.values())).groupBy(F.col("version").alias("_version"))
-    seen = _fix(seen.agg(*[F.max(F.col("name") == name).alias(f"_in_{side}") for side, name in names.items()]))
+    checkpoint_dir(changes.sparkSession)
+    seen = seen.agg(*[F.max(F.col("name") == name).alias(f"_in_{side}") for side, name in names.items()]).checkpoint()
     row = F.struct("_version", *[c for c in changes.columns if c not in keys and c != "_version"])
     newest = changes_at(changes, seen).groupBy(*keys).agg(*[F.max(F.when(F.col(f"_in_{side}"), row)).alias(side) for side in names])
     sides = [
