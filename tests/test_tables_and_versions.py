@@ -80,6 +80,33 @@ def test_compaction_leaves_one_file_per_partition(spark):
     assert multiset(back.collect()) == multiset(rows)
 
 
+def files_of(spec):
+    root = tables.local_dir(spec.path)
+    return [os.path.relpath(os.path.join(at, f), root) for at, _, names in os.walk(root) for f in names]
+
+
+def test_appends_leave_only_data_files_in_folders_named_as_spark_does(spark, tmp_path):
+    symbols = [f"a{c}b" for c in map(chr, range(1, 128))] + ["é 株", "__x", "%41", None]
+    rows = bars_df(spark, [(dt.date(2024, 1, 9), 1.0, 1.0, 1.0, 1.0, 1.0, i, s) for i, s in enumerate(symbols)])
+    spec = fresh_table(spark, "names")
+    tables.append(rows, spec)
+    rows.coalesce(1).write.partitionBy("trade_date", "symbol").parquet(str(tmp_path / "spark"))
+    by_spark = {os.path.relpath(at, tmp_path / "spark") for at, folders, _ in os.walk(tmp_path / "spark") if "=" in at and not folders}
+    written = files_of(spec)
+    assert len(written) == len(symbols) and {os.path.dirname(f) for f in written} == by_spark
+    assert multiset(tables.read(spark, spec).collect()) == multiset(rows.collect())
+
+
+def test_a_failed_append_leaves_the_table_as_it_was(spark):
+    spec = fresh_table(spark, "failed")
+    rows = bars_df(spark, [(dt.date(2024, 1, 9), float(i), 1.0, 1.0, 1.0, 1.0, i, f"S{i % 5}") for i in range(20)])
+    tables.append(rows, spec)
+    before = sorted(files_of(spec))
+    with pytest.raises(Exception, match="no more"):
+        tables.append(rows.withColumn("open", F.when(F.col("volume") < 19, F.col("open")).otherwise(F.raise_error(F.lit("no more")))), spec)
+    assert sorted(files_of(spec)) == before and os.listdir(tables.local_dir(spec.path)) == ["trade_date=2024-01-09"]
+
+
 def test_partition_stats_counts_rows_and_files(spark):
     spec = fresh_table(spark, "pstats")
     rows = [(dt.date(2024, 1, 9), 1.0, 1.0, 1.0, 1.0, 1.0, 1, s) for s in ["AAA", "BBB", "BBB"]]
