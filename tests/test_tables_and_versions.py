@@ -107,6 +107,20 @@ def test_a_failed_append_leaves_the_table_as_it_was(spark):
     assert sorted(files_of(spec)) == before and os.listdir(tables.local_dir(spec.path)) == ["trade_date=2024-01-09"]
 
 
+def test_partition_stats_read_the_table_once(spark):
+    from barlake.operators.inspection import partition_stats
+    from barlake.sources.lake import scan
+
+    spec = fresh_table(spark, "pstats_once", ("trade_date",))
+    rows = [(dt.date(2024, 1, 9), 1.0, 1.0, 1.0, 1.0, 1.0, i, s) for i, s in enumerate(["AAA", "BBB", "BBB", None])]
+    tables.append(bars_df(spark, rows), spec)
+    tables.append(bars_df(spark, rows[:1]), spec)
+    stats = partition_stats(scan(spark, spec.path))
+    assert stats._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    sizes = [os.path.getsize(os.path.join(tables.local_dir(spec.path), f)) for f in files_of(spec)]
+    assert [tuple(r) for r in stats.collect()] == [(dt.date(2024, 1, 9), 5, 2, 2, sum(sizes))]
+
+
 def test_partition_stats_counts_rows_and_files(spark):
     spec = fresh_table(spark, "pstats")
     rows = [(dt.date(2024, 1, 9), 1.0, 1.0, 1.0, 1.0, 1.0, 1, s) for s in ["AAA", "BBB", "BBB"]]
