@@ -77,6 +77,7 @@ def test_compaction_leaves_one_file_per_partition(spark):
     back = tables.read(spark, new)
     per_part = back.select("trade_date", "symbol", F.col("_metadata.file_path").alias("f")).groupBy("trade_date", "symbol").agg(F.count_distinct("f").alias("n"))
     assert per_part.agg(F.max("n")).first()[0] == 1
+    assert len(files_of(new)) == per_part.count()
     assert multiset(back.collect()) == multiset(rows)
 
 
