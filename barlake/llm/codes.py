@@ -14,24 +14,21 @@ length of each level, and for each level its chunks, bitmap and mark counts.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from array import array
 from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.words import FIRST, WordEncoder
-
 MARKER = int.from_bytes(b"dac-ids1", "little")
 RANK_STEP = 512
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
@@ -40,52 +37,144 @@ NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 _HIDDEN = [b for b in range(256) if b == 32 or not chr(b).isprintable()]
 BYTE_SIGNS = "".join(chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256))
 #: Latin letters, then punctuation: each of the two is encoded by itself. An apostrophe could begin an ending such as 's.
-SIMPLE_WORD = re.compile(r"\n?[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*").fullmatch
-PUNCTUATION = re.compile(r"[!-/:-@\[-`{-~]+")
+SIMPLE_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+[!-&(-/:-@\[-`{-~]*\z"
+#: What the library or Python takes for white space.
+WHITE = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
+PUNCTUATION = r"([!-/:-@\[-`{-~]+)\z"
+
+
+def binaries(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    """Byte strings that lie one after another in a buffer."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype("<i8")), data])
+
+
+def joined(lists: pa.Array, values: pa.Array, places: np.ndarray) -> pa.Array:
+    """For each list, the values at its places put together."""
+    taken = values.take(pa.array(places))
+    ends = np.frombuffer(taken.buffers()[1], "<i8", len(taken) + 1)
+    return binaries(ends[np.asarray(lists.offsets)], taken.buffers()[2])
+
+
+class ByteWordEncoder:
+    """Packed ids (little-endian unsigned 32-bit) of texts, for a byte-level BPE file of the tokenizers library.
+
+    Texts are cut before each space and line break, and each distinct word goes to the library
+    once for many texts. The library cuts there as well, except within some runs of white
+    space; texts with such runs are encoded whole. Words are remembered without their
+    punctuation; beyond ``limit`` of them, only those of the last texts are kept.
+    """
+
+    def __init__(self, path: str, limit: int = 1_000_000):
+        import os
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
+
+        self.tokenizer = Tokenizer.from_file(path)
+        cut = self.tokenizer.pre_tokenizer
+        if self.tokenizer.normalizer or not isinstance(cut, ByteLevel) or cut.add_prefix_space or not cut.use_regex:
+            raise ValueError(f"{path} does not cut plain byte-level words")
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word or t.content.split() != [t.content] for t in added):
+            raise ValueError(f"{path} has added tokens that take in white space or depend on their neighbours")
+        self.added = [t.content for t in added]
+        self.ready_cut = Tokenizer(self.tokenizer.model)
+        self.ready_cut.pre_tokenizer = CharDelimiterSplit(" ")
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that begin with a space or line break
+        self.begins[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] in (BYTE_SIGNS[32], BYTE_SIGNS[10])]] = True
+        self.signs = " " + BYTE_SIGNS[1:]  # a zero byte ends a stretch that is encoded by itself
+        self.limit = limit
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def texts(self, texts: pa.Array, size: int = 16_000_000) -> Iterator[bytes]:
+        """The packed ids of each text, in order; null counts as empty. Works on about ``size`` bytes at a time."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right")))
+            yield from self._some(texts.slice(first, last - first))
+            first = last
+
+    def _some(self, texts: pa.Array) -> Iterator[bytes]:
+        whole = pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False)
+        marked = pc.if_else(pa.array(whole), "", texts)
+        for sign in " \n":
+            marked = pc.replace_substring(marked, sign, "\0" + sign)
+        cut = pc.split_pattern(marked, "\0")
+        words = cut.flatten().dictionary_encode()
+        which = words.indices.to_numpy()
+        special = self._any(words.dictionary, self.added)
+        packed, places = self._words(words.dictionary, special)
+        # A run of white space that goes on after a cut, or ends at an added token, may be one piece for the library.
+        open_end = pc.match_substring_regex(words.dictionary, WHITE + r"\z").to_numpy(zero_copy_only=False)
+        goes_on = pc.match_substring_regex(words.dictionary, rf"^[ \n]({WHITE}|\z)").to_numpy(zero_copy_only=False) | special
+        odd = np.flatnonzero(open_end[which[:-1]] & goes_on[which[1:]]) + 1
+        whole[np.searchsorted(np.asarray(cut.offsets), odd, "right") - 1] = True
+        for i, ids in enumerate(joined(cut, packed, places[which])):
+            yield self._whole([texts[i].as_py()])[0] if whole[i] else ids.as_py()
+
+    @staticmethod
+    def _any(words: pa.Array, parts: list[str]) -> np.ndarray:
+        """Which of the words hold one of the parts."""
+        found = np.zeros(len(words), bool)
+        for part in parts:
+            found |= pc.match_substring(words, part).to_numpy(zero_copy_only=False)
+        return found
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: pa.Array, special: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Packed ids, and the place of each word's among them."""
+        simple = pc.match_substring_regex(words, SIMPLE_WORD).to_numpy(zero_copy_only=False) & ~special
+        cut = pc.split_pattern(pc.replace_substring_regex(words.filter(pa.array(simple)), PUNCTUATION, "\0\\1"), "\0")
+        stems = cut.flatten().dictionary_encode()
+        at = self._learn(stems.dictionary)
+        packed = joined(cut, self.known_ids, at[stems.indices.to_numpy()])
+        if len(self.known) > self.limit:
+            self.known, self.known_ids = stems.dictionary, self.known_ids.take(pa.array(at))
+        others = pa.array(self._whole(words.filter(pa.array(~simple)).to_pylist()), pa.large_binary())
+        places = np.where(simple, np.cumsum(simple) - 1, len(packed) + np.cumsum(~simple) - 1)
+        return pa.concat_arrays([packed, others]), places
+
+    def _learn(self, stems: pa.Array) -> np.ndarray:
+        """The place of each stem among the known ones, after adding those that are new."""
+        at = pc.index_in(stems, value_set=self.known)
+        new = at.is_null()
+        unknown = stems.filter(new)
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        places[new.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(unknown))
+        self.known_ids = pa.concat_arrays([self.known_ids, self._stems(unknown)])
+        self.known = pa.concat_arrays([self.known, unknown])
+        return places
+
+    def _stems(self, stems: pa.Array, at_once: int = 500) -> pa.Array:
+        """The packed ids of letters, which may follow a space or line break, and of punctuation.
+
+        Many go to the library in one call. Only their first ids begin with a space or line
+        break, which tells them apart; those without one get a line break that is taken off again.
+        """
+        bare = pc.match_substring_regex(stems, r"^[^ \n]").to_numpy(zero_copy_only=False)
+        led = pc.replace_substring_regex(stems, r"^\n?([^ \n])", "\n\0\\1").to_pylist()
+        ids = [np.zeros(0, "<u4")]
+        for i in range(0, len(led), at_once):
+            written = charmap_decode("\0".join(led[i : i + at_once]).encode(), "strict", self.signs)[0]
+            ids.append(np.array(self.ready_cut.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4"))
+        found = np.concatenate(ids)
+        starts = np.flatnonzero(self.begins[found])
+        if len(starts) != len(stems):
+            raise ValueError("the vocabulary joins words")
+        kept = np.ones(len(found), bool)
+        kept[starts[bare]] = False
+        ends = np.concatenate(([0], np.cumsum(kept)))[np.append(starts, len(found))]
+        return binaries(ends * 4, pa.py_buffer(found[kept]))
 
 
 @lru_cache(maxsize=1)  # one for each worker process, which keeps its words from task to task
-def byte_bpe_encoder(path: str) -> WordEncoder:
-    """An encoder for a byte-level BPE file of the tokenizers library, without special tokens."""
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
-    from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
-
-    tokenizer = Tokenizer.from_file(path)
-    cut = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(cut, ByteLevel) or cut.add_prefix_space or not cut.use_regex:
-        raise ValueError(f"{path} does not cut plain byte-level words")
-    ready_cut = Tokenizer(tokenizer.model)
-    ready_cut.pre_tokenizer = CharDelimiterSplit(" ")
-    begins_word = np.zeros(tokenizer.get_vocab_size(), bool)
-    begins_word[[i for piece, i in tokenizer.get_vocab().items() if piece[0] in (BYTE_SIGNS[32], BYTE_SIGNS[10])]] = True
-    signs = " " + BYTE_SIGNS[1:]  # a zero byte ends a stretch that is encoded by itself
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_simple(words: list[str]) -> list[bytes]:
-        """Many words in one call. Only their first pieces begin with a space or line break, which tells them apart."""
-        joined = "\0".join([w if w[0] == "\n" else " " + w for w in words]).replace("\n", "\n\0")
-        written = charmap_decode(PUNCTUATION.sub("\0\\g<0>", joined).encode(), "strict", signs)[0]
-        ids = np.array(ready_cut.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
-        packed = ids.tobytes()
-        ends = [*(np.flatnonzero(begins_word[ids]) * 4).tolist(), len(packed)]
-        return [packed[a:b] for a, b in pairwise(ends)]
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        simple = [w for w in words if SIMPLE_WORD(w)]
-        found: dict[str, bytes] = {}
-        for i in range(0, len(simple), 250):
-            some = simple[i : i + 250]
-            found.update(zip(some, encode_simple(some), strict=True))
-        others = [w for w in words if w not in found]
-        found.update(zip(others, encode([w[1:] if w[0] == FIRST else w if w[0] == "\n" else " " + w for w in others])))
-        return [found[w] for w in words]
-
-    return WordEncoder(encode, encode_words, first_word=True, limit=250_000)  # about 100 MB
+def byte_bpe_encoder(path: str) -> ByteWordEncoder:
+    return ByteWordEncoder(path)
 
 
 @dataclass
@@ -221,7 +310,7 @@ def write_codes(
 
         for batch in batches:
             ids = batch["id"].cast(pa.int64()).fill_null(int(NO_ID)).to_pylist()
-            for doc, packed in zip(ids, encoder.texts(batch["text"].to_pylist())):
+            for doc, packed in zip(ids, encoder.texts(batch["text"])):
                 held_docs.append(doc)
                 held.append(packed + end)
                 size += len(packed) // 4 + 1

@@ -116,7 +116,7 @@ class PieceCodec:
         self.spaces = np.array([p.piece.count(space) for p in proto.pieces])
         spans_words = any("\n" in p.piece or space in p.piece.lstrip(space) for p in proto.pieces)
         simple = not rules.units and spec.add_dummy_prefix and not spec.remove_extra_whitespaces
-        self.words = WordEncoder(self._encode, self._encode_words, first_word=False, special=space)
+        self.words = WordEncoder(self._encode, self._encode_words, special=space)
         self.by_word = simple and not spans_words
 
     def _encode(self, texts: list[str]) -> list[bytes]:

@@ -10,34 +10,29 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
-#: Put before a text's first word where that is encoded without a leading space.
-FIRST = "\x02"
-
 
 class WordEncoder:
     """Packed ids (little-endian unsigned 32-bit) of texts.
 
     ``encode`` gives the packed ids of each of a list of strings. ``encode_words`` does so for
-    words as they stand in a text after a space, for words that begin with a line break, and,
-    with ``first_word``, for words that begin with ``FIRST``. At most ``2 * limit`` words are
-    remembered, the most recently used ones.
+    words as they stand in a text after a space, and for words that begin with a line break.
+    At most ``2 * limit`` words are remembered, the most recently used ones.
     """
 
     def __init__(
         self, encode: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]],
-        first_word: bool, special: str = "", limit: int = 120_000,
+        special: str = "", limit: int = 120_000,
     ):
         self.encode = encode
         self.encode_words = encode_words
-        self.first = FIRST if first_word else ""
-        self.special = special + FIRST
+        self.special = special
         self.limit = limit
         self.recent: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
     def _plain(self, words: list[str]) -> bool:
         """Whether none of the words holds white space, beyond a first line break, or a special character."""
-        bodies = [w[1:] if w[:1] in ("\n", self.first) else w for w in words]
+        bodies = [w[1:] if w[:1] == "\n" else w for w in words]
         joined = " ".join(bodies)
         return joined.split() == bodies and not any(c in joined for c in self.special)
 
@@ -69,9 +64,8 @@ class WordEncoder:
         yield from self._some(held)
 
     def _some(self, texts: list[str]) -> Iterator[bytes]:
-        # A text that holds FIRST itself has no words here, and is encoded whole like those with odd words.
-        cut = [None if FIRST in text else (self.first + text).replace("\n", " \n").split(" ") if text else [] for text in texts]
-        self._learn(set(chain.from_iterable(filter(None, cut))))
+        cut = [text.replace("\n", " \n").split(" ") if text else [] for text in texts]
+        self._learn(set(chain.from_iterable(cut)))
         get = self.recent.__getitem__
         for text, words in zip(texts, cut):
             try:

@@ -6,6 +6,7 @@ import zlib
 from importlib.resources import files as resources
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,27 @@ def test_token_files_round_trip(spark, tokenizers):
     assert codes.read_codes(spark, empty).count() == 0
 
 
+def test_byte_encoder_learns_each_word_once(tokenizers, monkeypatch):
+    encoder = codes.ByteWordEncoder(f"{tokenizers}/byte_bpe_50k.json")
+    stems, whole, seen = encoder._stems, encoder._whole, []
+    monkeypatch.setattr(encoder, "_stems", lambda words: seen.extend(words.to_pylist()) or stems(words))
+    monkeypatch.setattr(encoder, "_whole", lambda texts: seen.extend(texts) or whole(texts))
+    texts = ["a cat, a cat.\n\nThe cat; a cat", "a cat! The cat"]
+    found = list(encoder.texts(pa.array(texts), size=1))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encoder.tokenizer.encode(t).ids for t in texts]
+    assert sorted(seen) == sorted(["a", " cat", ",", " a", ".", "\n", "\nThe", ";", "!", " The"])
+
+
+def test_byte_encoder_matches_the_library_on_any_white_space(tokenizers):
+    encoder = codes.ByteWordEncoder(f"{tokenizers}/byte_bpe_50k.json", limit=20)
+    parts = [*" \n\t\r\v\0\x02\x1c\x85\xa0\u2003\u3000", " ", "\n", "the", "Été", "÷", ",", "'s", "12", "😀", "<|endoftext|>", "漢字", "e\u0301"]
+    draws = np.random.default_rng(1)
+    texts = ["".join(draws.choice(parts, n)) for n in draws.integers(0, 9, 20_000)]  # made up for the test
+    own = [e.ids for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.texts(pa.array(texts), size=5_000)] == own
+    assert list(encoder.texts(pa.array([None, ""], pa.string()))) == [b"", b""]
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 5000])
 def test_codes_give_any_token(n):
     ids = np.random.default_rng(n).choice([0, 255, 256, 65_535, 65_536, 2**32 - 1], n).astype(np.uint32)
