@@ -61,10 +61,10 @@ class ByteWordEncoder:
     Texts are cut before each space and line break, and each distinct word goes to the library
     once for many texts. The library cuts there as well, except within some runs of white
     space; texts with such runs are encoded whole. Words are remembered without their
-    punctuation; beyond ``limit`` of them, only those of the last texts are kept.
+    punctuation; beyond ``limit`` bytes, only those of the last texts are kept.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 50_000_000):
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
@@ -133,7 +133,7 @@ class ByteWordEncoder:
         stems = cut.flatten().dictionary_encode()
         at = self._learn(stems.dictionary)
         packed = joined(cut, self.known_ids, at[stems.indices.to_numpy()])
-        if len(self.known) > self.limit:
+        if self.known.nbytes + self.known_ids.nbytes > self.limit:
             self.known, self.known_ids = stems.dictionary, self.known_ids.take(pa.array(at))
         others = pa.array(self._whole(words.filter(pa.array(~simple)).to_pylist()), pa.large_binary())
         places = np.where(simple, np.cumsum(simple) - 1, len(packed) + np.cumsum(~simple) - 1)
